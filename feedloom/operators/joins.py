@@ -1,0 +1,27 @@
+"""Lookup joins that broadcast a dimension only after measuring it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimensions with at most this many rows are shipped to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def lookup_join(
+    facts: DataFrame,
+    dim: DataFrame,
+    on: str | list[str],
+    how: str = "left",
+    max_rows: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Enrich ``facts`` from ``dim``; broadcast ``dim`` only if it is measured small.
+
+    The dimension's rows are counted first (a scan of the dimension alone).
+    Within the limit it is broadcast, so the large side is never shuffled and a
+    hot key on the large side cannot skew the join; beyond it the join is a
+    shuffle join that adaptive execution may still convert or de-skew.
+    """
+    small = dim.limit(max_rows + 1).count() <= max_rows
+    return facts.join(F.broadcast(dim) if small else dim, on, how)
