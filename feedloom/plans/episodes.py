@@ -73,3 +73,33 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated vocabulary size per show (HyperLogLog++, about 1% relative error)."""
     df = episodes(spark, tables_dir).select("show", F.explode(tokens("summary")).alias("word"))
     return df.groupBy("show").agg(F.approx_count_distinct("word", rsd=0.01).cast("double").alias("distinct_words"))
+
+
+# Reference SQL (DuckDB dialect) stating what each report returns. Tokens are the
+# pieces between runs of ASCII white space, lower-cased, empty pieces dropped.
+
+EPISODE_LISTING_SQL = r"""
+SELECT episode_id, "show", season, number, title,
+       row_number() OVER (ORDER BY "show", season ASC NULLS FIRST, number ASC NULLS FIRST, episode_id) AS position
+FROM episodes
+"""
+
+SEASON_EPISODE_COUNTS_SQL = r"""
+SELECT "show", season, count(number) AS episodes, count(*) AS rows FROM episodes GROUP BY "show", season
+"""
+
+SUMMARY_WORD_COUNTS_SQL = r"""
+WITH t AS (SELECT unnest(regexp_split_to_array(lower(summary), '[ \t\n\v\f\r]+')) AS word FROM episodes)
+SELECT word, count(*) AS occurrences FROM t WHERE word <> '' GROUP BY word
+"""
+
+EPISODE_KEYWORD_FREQUENCY_SQL = r"""
+WITH t AS (SELECT unnest(regexp_split_to_array(lower(summary), '[ \t\n\v\f\r]+')) AS word FROM episodes),
+c AS (
+  SELECT word, count(*) AS occurrences FROM t
+  WHERE word <> ''
+    AND word NOT IN ('a', 'an', 'to', 'and', 'the', 'of', 'in', 'for', 'by', 'at',
+                     '-', ',', ';', ':', '.', '?', '!')
+  GROUP BY word)
+SELECT word, occurrences, CAST(row_number() OVER (ORDER BY occurrences DESC, word) AS INTEGER) AS position FROM c
+"""

@@ -169,3 +169,52 @@ def flights_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.select(F.explode(F.array(*entries)).alias("e")).select(
         "e.column_name", F.col("e.position").cast("int").alias("position"), "e.inferred_type"
     )
+
+
+# Reference SQL (DuckDB dialect, one view per table) stating what each report returns.
+# Integer text is matched as optional white space, optional minus, digits, optional white space.
+
+DELAYED_FLIGHTS_SQL = r"""
+SELECT year, month, day_of_month, carrier, flight_num, dep_delay, arr_delay, distance
+FROM flights
+WHERE TRY_CAST(regexp_extract(dep_delay, '^[ \t\n\v\f\r]*(-?[0-9]+)[ \t\n\v\f\r]*$', 1) AS INTEGER) > 15
+"""
+
+CARRIER_MONTHLY_DELAY_SHARE_SQL = r"""
+WITH f AS (
+  SELECT carrier, month,
+         CASE WHEN TRY_CAST(regexp_extract(dep_delay, '^[ \t\n\v\f\r]*(-?[0-9]+)[ \t\n\v\f\r]*$', 1) AS INTEGER) > 15
+              THEN 1 ELSE 0 END AS flag
+  FROM flights)
+SELECT carrier, month, count(*) AS flights, CAST(sum(flag) AS BIGINT) AS delayed,
+       sum(flag) * 100.0 / count(*) AS delayed_pct
+FROM f GROUP BY carrier, month
+"""
+
+ROUTE_DELAY_STATS_SQL = r"""
+WITH f AS (
+  SELECT origin, dest,
+         TRY_CAST(regexp_extract(arr_delay, '^[ \t\n\v\f\r]*(-?[0-9]+)[ \t\n\v\f\r]*$', 1) AS INTEGER) AS arr
+  FROM flights)
+SELECT origin, dest, count(*) AS flights, count(arr) AS reported,
+       avg(arr) AS mean_arr_delay, max(arr) AS max_arr_delay
+FROM f GROUP BY origin, dest
+"""
+
+FLIGHT_DELAY_REPORT_SQL = r"""
+WITH p AS (
+  SELECT carrier, origin, dest, CAST(day_of_week AS VARCHAR) AS weekday, dep_delay,
+         TRY_CAST(regexp_extract(dep_delay, '^[ \t\n\v\f\r]*(-?[0-9]+)[ \t\n\v\f\r]*$', 1) AS INTEGER) AS dep,
+         TRY_CAST(regexp_extract(taxi_in, '^[ \t\n\v\f\r]*(-?[0-9]+)[ \t\n\v\f\r]*$', 1) AS INTEGER) AS taxi
+  FROM flights),
+f AS (SELECT *, CASE WHEN dep > 15 THEN 1 ELSE 0 END AS flag FROM p)
+SELECT 'pct_delayed_of_reported' AS report, '' AS group_1, '' AS group_2,
+       sum(flag) * 100.0 / nullif(count(dep_delay), 0) AS value FROM f
+UNION ALL SELECT 'pct_delayed_of_all', '', '', sum(flag) * 100.0 / nullif(count(*), 0) FROM f
+UNION ALL SELECT 'delays_by_carrier', carrier, '', CAST(sum(flag) AS DOUBLE) FROM f GROUP BY carrier
+UNION ALL SELECT 'total_delay_by_carrier', carrier, '', CAST(sum(dep) AS DOUBLE) FROM f GROUP BY carrier
+UNION ALL SELECT 'avg_taxi_in_by_route', origin, dest, avg(taxi) FROM f GROUP BY origin, dest
+UNION ALL SELECT 'flights_by_weekday_status', weekday, CASE WHEN flag = 1 THEN 'delayed' ELSE 'ok' END,
+                 CAST(count(*) AS DOUBLE)
+          FROM f GROUP BY weekday, CASE WHEN flag = 1 THEN 'delayed' ELSE 'ok' END
+"""

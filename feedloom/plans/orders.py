@@ -81,3 +81,39 @@ def product_quantity_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("quantity").cast("long").alias("quantity"),
         F.sum(F.when(F.col("valid"), F.col("subtotal"))).cast(MONEY).alias("revenue"),
     )
+
+
+# Reference SQL (DuckDB dialect) stating what each query returns; money stays decimal(18,2).
+
+ORDER_ITEM_SUBTOTAL_CHECK_SQL = r"""
+WITH d AS (
+  SELECT item_id, order_id, product_id, quantity,
+         CAST(coalesce(subtotal, quantity * unit_price) AS DECIMAL(18, 2)) AS subtotal, unit_price
+  FROM order_items)
+SELECT *, coalesce(quantity IS NOT NULL AND unit_price IS NOT NULL AND subtotal IS NOT NULL
+                   AND subtotal = quantity * unit_price, false) AS valid
+FROM d
+"""
+
+ORDER_ITEM_RENDER_SQL = r"""
+SELECT item_id,
+       'OrderItem(' || coalesce(CAST(item_id AS VARCHAR), 'null') || ','
+       || coalesce(CAST(order_id AS VARCHAR), 'null') || ','
+       || coalesce(CAST(product_id AS VARCHAR), 'null') || ','
+       || coalesce(CAST(quantity AS VARCHAR), 'null') || ','
+       || coalesce(CAST(subtotal AS VARCHAR), 'null') || ','
+       || coalesce(CAST(unit_price AS VARCHAR), 'null') || ')' AS rendered
+FROM order_items
+"""
+
+ORDER_TOTALS_SQL = f"""
+SELECT order_id, count(*) FILTER (WHERE valid) AS valid_items, count(*) FILTER (WHERE NOT valid) AS rejected_items,
+       CAST(sum(subtotal) FILTER (WHERE valid) AS DECIMAL(18, 2)) AS order_total
+FROM ({ORDER_ITEM_SUBTOTAL_CHECK_SQL}) GROUP BY order_id
+"""
+
+PRODUCT_QUANTITY_TOTALS_SQL = f"""
+SELECT product_id, count(*) AS items, CAST(sum(quantity) AS BIGINT) AS quantity,
+       CAST(sum(subtotal) FILTER (WHERE valid) AS DECIMAL(18, 2)) AS revenue
+FROM ({ORDER_ITEM_SUBTOTAL_CHECK_SQL}) GROUP BY product_id
+"""

@@ -81,3 +81,32 @@ def people_name_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``Name: `` followed by each name exactly as split (NULL prints as ``null``)."""
     df = people_runtime_schema(spark, tables_dir)
     return df.select("line_id", F.concat(F.lit("Name: "), F.coalesce("name", F.lit("null"))).alias("label"))
+
+
+# Reference SQL (DuckDB dialect) stating what each query returns.
+
+PEOPLE_RUNTIME_SCHEMA_SQL = r"""
+SELECT line_id,
+       split_part(line, ',', 1) AS name,
+       CASE WHEN strpos(line, ',') > 0
+            THEN regexp_replace(split_part(line, ',', 2), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') END AS age
+FROM people_lines WHERE source = 'text'
+"""
+
+PEOPLE_NAME_LABELS_SQL = r"""
+SELECT line_id, 'Name: ' || coalesce(split_part(line, ',', 1), 'null') AS label
+FROM people_lines WHERE source = 'text'
+"""
+
+PEOPLE_CONFORMED_SQL = r"""
+SELECT line_id,
+       CASE WHEN json_type(line, '$.name') NOT IN ('NULL') THEN line ->> '$.name' END AS name,
+       CASE WHEN json_type(line, '$.age') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract(line, '$.age') AS BIGINT) END AS age
+FROM people_lines
+WHERE source = 'json' AND json_valid(line) AND json_type(line) = 'OBJECT'
+"""
+
+PEOPLE_NEXT_AGE_SQL = f"SELECT line_id, name, age + 1 AS age_plus_one FROM ({PEOPLE_CONFORMED_SQL})"
+PEOPLE_OVER_20_SQL = f"SELECT * FROM ({PEOPLE_CONFORMED_SQL}) WHERE age > 20"
+PEOPLE_WITH_KNOWN_AGE_SQL = f"SELECT * FROM ({PEOPLE_CONFORMED_SQL}) WHERE age IS NOT NULL"

@@ -175,3 +175,59 @@ def rating_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     train, test = rating_split(spark, tables_dir)
     mu, movie_b, user_b = fit_biases(train)
     return predict(test.select("user_id", "movie_id"), mu, movie_b, user_b)
+
+
+# Reference SQL (DuckDB dialect) stating what each report returns. A usable rating is
+# decimal-number text surrounded by nothing but white space.
+
+MOVIE_RATING_COUNTS_SQL = r"""
+WITH c AS (SELECT movie_id, count(*) AS rating_count FROM ratings GROUP BY movie_id)
+SELECT c.movie_id, t.title, c.rating_count,
+       CAST(row_number() OVER (ORDER BY c.rating_count DESC, c.movie_id) AS INTEGER) AS position
+FROM c LEFT JOIN titles t ON c.movie_id = t.movie_id
+"""
+
+TOP_MOVIES_SQL = r"""
+WITH c AS (SELECT movie_id, count(*) AS rating_count FROM ratings GROUP BY movie_id),
+r AS (SELECT c.movie_id, t.title, c.rating_count,
+             CAST(row_number() OVER (ORDER BY c.rating_count DESC, c.movie_id) AS INTEGER) AS rank
+      FROM c LEFT JOIN titles t ON c.movie_id = t.movie_id)
+SELECT rank, movie_id, title, rating_count FROM r WHERE rank <= 20
+"""
+
+RATINGS_WITH_TITLES_SQL = r"""
+SELECT r.user_id, r.movie_id, r.rating, r.rated_at, t.title
+FROM ratings r LEFT JOIN titles t ON r.movie_id = t.movie_id
+"""
+
+MOVIE_MEAN_RATING_SQL = r"""
+WITH v AS (
+  SELECT movie_id,
+         TRY_CAST(regexp_extract(rating, '^[ \t\n\v\f\r]*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))[ \t\n\v\f\r]*$', 1)
+                  AS DOUBLE) AS value
+  FROM ratings)
+SELECT movie_id, count(value) AS ratings, avg(value) AS mean_rating
+FROM v WHERE value IS NOT NULL GROUP BY movie_id
+"""
+
+RATING_VALUE_COUNTS_SQL = r"""
+WITH v AS (
+  SELECT TRY_CAST(regexp_extract(rating, '^[ \t\n\v\f\r]*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))[ \t\n\v\f\r]*$', 1)
+                  AS DOUBLE) AS rating
+  FROM ratings)
+SELECT rating, count(*) AS rating_count FROM v GROUP BY rating
+"""
+
+USER_RATING_ACTIVITY_SQL = r"""
+SELECT user_id, count(*) AS ratings, count(DISTINCT movie_id) AS movies,
+       min(rated_at) AS first_at, max(rated_at) AS last_at
+FROM ratings GROUP BY user_id
+"""
+
+LATEST_USER_RATINGS_SQL = r"""
+SELECT user_id, movie_id, rating, rated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, movie_id
+                               ORDER BY rated_at DESC, rating DESC NULLS LAST) AS rn
+  FROM ratings)
+WHERE rn = 1
+"""
