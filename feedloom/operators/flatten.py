@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedloom.sources.json_schema import positional
+from feedloom.sources.json_schema import positional, quote, sql_type
 
 _NOT_ALLOWED = re.compile(r"[^a-zA-Z0-9_-]")
 
@@ -65,7 +65,7 @@ class _Col:
     work: str
     name: str
     dtype: T.DataType
-    expr: Column
+    expr: str
 
 
 def _is_nested(dt: T.DataType) -> bool:
@@ -75,25 +75,27 @@ def _is_nested(dt: T.DataType) -> bool:
 def flat_names(schema: T.StructType) -> list[tuple[str, T.DataType]]:
     """Names and types :func:`flatten` would produce for ``schema`` (no data touched)."""
     cols = [(f.name, f.dataType) for f in schema.fields]
-    cleaned = False
     while True:
         idx = next((i for i, (_, dt) in enumerate(cols) if _is_nested(dt)), None)
         if idx is None:
             break
         name, dt = cols.pop(idx)
         if isinstance(dt, T.StructType):
-            cleaned = True
             cols = [(clean_name(n), t) for n, t in cols]
             cols += [(clean_name(f"{name}.{f.name}"), f.dataType) for f in dt.fields]
         else:
             cols.append((name, dt.elementType))
     names = [n for n, _ in cols]
-    del cleaned
     return list(zip(unique_names(names), [t for _, t in cols]))
 
 
 def flatten(df: DataFrame) -> DataFrame:
-    """Flatten every struct and array column of ``df`` (see the module docstring)."""
+    """Flatten every struct and array column of ``df`` (see the module docstring).
+
+    The plan is worked out from the schema on the driver and issued as one
+    ``selectExpr`` per array level plus a final one, so the cost of planning
+    does not grow with the number of columns.
+    """
     fields = df.schema.fields
     counter = iter(range(1_000_000))
 
@@ -102,7 +104,7 @@ def flatten(df: DataFrame) -> DataFrame:
 
     works = [fresh() for _ in fields]
     df = df.toDF(*works)
-    cols = [_Col(w, f.name, f.dataType, F.col(w)) for w, f in zip(works, fields)]
+    cols = [_Col(w, f.name, f.dataType, quote(w)) for w, f in zip(works, fields)]
     while True:
         idx = next((i for i, c in enumerate(cols) if _is_nested(c.dtype)), None)
         if idx is None:
@@ -111,19 +113,17 @@ def flatten(df: DataFrame) -> DataFrame:
         if isinstance(c.dtype, T.StructType):
             for other in cols:
                 other.name = clean_name(other.name)
-            as_pos = c.expr.cast(positional(c.dtype))
+            as_pos = f"CAST({c.expr} AS {sql_type(positional(c.dtype))})"
             for i, f in enumerate(c.dtype.fields):
-                cols.append(
-                    _Col(fresh(), clean_name(f"{c.name}.{f.name}"), f.dataType, as_pos.getField(f"f{i}"))
-                )
+                cols.append(_Col(fresh(), clean_name(f"{c.name}.{f.name}"), f.dataType, f"{as_pos}.f{i}"))
         else:
             w = fresh()
-            df = df.select(*[o.expr.alias(o.work) for o in cols], F.explode_outer(c.expr).alias(w))
+            df = df.selectExpr(*[f"{o.expr} AS {quote(o.work)}" for o in cols], f"explode_outer({c.expr}) AS {quote(w)}")
             for o in cols:
-                o.expr = F.col(o.work)
-            cols.append(_Col(w, c.name, c.dtype.elementType, F.col(w)))
+                o.expr = quote(o.work)
+            cols.append(_Col(w, c.name, c.dtype.elementType, quote(w)))
     finals = unique_names([c.name for c in cols])
-    return df.select(*[c.expr.cast(c.dtype).alias(n) for c, n in zip(cols, finals)])
+    return df.selectExpr(*[f"{c.expr} AS {quote(n)}" for c, n in zip(cols, finals)])
 
 
 def fanout(col: Column, dtype: T.DataType) -> Column:

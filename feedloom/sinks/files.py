@@ -57,6 +57,23 @@ def list_files(uri: str, pattern: str = "*") -> list[FileEntry]:
     return sorted(out, key=lambda e: e.name)
 
 
+def list_tree(uri: str, pattern: str = "*") -> dict[str, list[FileEntry]]:
+    """Files anywhere below folder ``uri`` whose names match a glob, grouped by parent folder.
+
+    One recursive listing call; each group is sorted by file name.
+    """
+    fs, path = filesystem(uri)
+    if fs.get_file_info(path).type == pafs.FileType.NotFound:
+        return {}
+    prefix = uri[: len(uri) - len(path)] if uri.endswith(path) else ""
+    groups: dict[str, list[FileEntry]] = {}
+    for f in fs.get_file_info(pafs.FileSelector(path, recursive=True)):
+        if f.type == pafs.FileType.File and fnmatch.fnmatchcase(f.base_name, pattern):
+            parent = prefix + f.path.rsplit("/", 1)[0]
+            groups.setdefault(parent, []).append(FileEntry(prefix + f.path, f.base_name, f.size))
+    return {k: sorted(v, key=lambda e: e.name) for k, v in groups.items()}
+
+
 def make_dirs(uri: str) -> None:
     fs, path = filesystem(uri)
     fs.create_dir(path, recursive=True)

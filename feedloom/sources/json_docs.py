@@ -20,6 +20,8 @@ from feedloom.sources.json_schema import (
     infer_object_schema,
     json_object_flag,
     positional,
+    quote,
+    sql_type,
     with_corrupt_field,
 )
 
@@ -57,12 +59,13 @@ def parse_json_column(
     out = []
     for f in full.fields:
         if f.name == CORRUPT:
-            out.append(F.col("__corrupt").alias(CORRUPT))
+            out.append(f"__corrupt AS {quote(CORRUPT)}")
         else:
-            out.append(F.col("__doc").getField(f"f{index[f.name]}").cast(f.dataType).alias(f.name))
+            out.append(f"CAST(__doc.f{index[f.name]} AS {sql_type(f.dataType)}) AS {quote(f.name)}")
+    result = staged.selectExpr(*[quote(k) for k in keep], *out, "__doc")
     if fanout_col:
-        out.append(fanout(F.col("__doc").cast(data_schema), data_schema).alias(fanout_col))
-    return staged.select(*[F.col(k) for k in keep], *out)
+        result = result.withColumn(fanout_col, fanout(F.col("__doc").cast(data_schema), data_schema))
+    return result.drop("__doc")
 
 
 def read_json_lines(

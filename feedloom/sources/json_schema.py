@@ -128,6 +128,22 @@ def with_corrupt_field(schema: T.StructType, at_end: bool = False) -> T.StructTy
     return T.StructType(merged)
 
 
+def quote(name: str) -> str:
+    """A column or field name as a SQL identifier (backticks doubled inside)."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_type(dt: T.DataType) -> str:
+    """A type as SQL text, every struct field name quoted, for ``CAST(... AS <type>)``."""
+    if isinstance(dt, T.StructType):
+        return "struct<" + ",".join(f"{quote(f.name)}:{sql_type(f.dataType)}" for f in dt.fields) + ">"
+    if isinstance(dt, T.ArrayType):
+        return f"array<{sql_type(dt.elementType)}>"
+    if isinstance(dt, T.MapType):
+        return f"map<{sql_type(dt.keyType)},{sql_type(dt.valueType)}>"
+    return dt.simpleString()
+
+
 def positional(dt: T.DataType) -> T.DataType:
     """The same type with every struct field renamed ``f0, f1, ...``.
 
