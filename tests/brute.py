@@ -33,3 +33,25 @@ def line_rows(text) -> int:
     if not is_json_object(text):
         return 1
     return value_rows(json.loads(text))
+
+
+def typed_rows(value, dtype) -> int:
+    """Rows one JSON value yields when flattened under its inferred Spark type.
+
+    Where documents disagree on a value's kind, inference makes it a string, which
+    flattens to one row whatever its shape.
+    """
+    from pyspark.sql import types as T
+
+    if isinstance(dtype, T.StructType):
+        if not isinstance(value, dict):
+            return 1
+        n = 1
+        for f in dtype.fields:
+            n *= typed_rows(value.get(f.name), f.dataType)
+        return n
+    if isinstance(dtype, T.ArrayType):
+        if not isinstance(value, list):
+            return 1
+        return max(1, sum(typed_rows(x, dtype.elementType) for x in value))
+    return 1
