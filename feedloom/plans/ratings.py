@@ -46,7 +46,8 @@ def top_movies(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most rated movies with titles; a distributed top-k, then ranks 1..k."""
     counts = ratings(spark, tables_dir).groupBy("movie_id").agg(F.count("*").alias("rating_count"))
     top = counts.orderBy(F.col("rating_count").desc(), F.col("movie_id").asc()).limit(k)
-    named = top.join(F.broadcast(titles(spark, tables_dir)), "movie_id", "left")
+    # Only the k counted rows are shipped to every task; the titles are scanned where they lie.
+    named = titles(spark, tables_dir).select("movie_id", "title").join(F.broadcast(top), "movie_id", "right")
     w = Window.orderBy(F.col("rating_count").desc(), F.col("movie_id").asc())
     return named.select(F.row_number().over(w).cast("int").alias("rank"), "movie_id", "title", "rating_count")
 

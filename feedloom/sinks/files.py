@@ -47,7 +47,7 @@ def list_files(uri: str, pattern: str = "*") -> list[FileEntry]:
     """Files directly inside folder ``uri`` whose names match a glob, sorted by name."""
     fs, path = filesystem(uri)
     info = fs.get_file_info(path)
-    if info.type == pafs.FileType.NotFound:
+    if info.type != pafs.FileType.Directory:
         return []
     prefix = uri[: len(uri) - len(path)] if uri.endswith(path) else ""
     out = []
@@ -63,7 +63,7 @@ def list_tree(uri: str, pattern: str = "*") -> dict[str, list[FileEntry]]:
     One recursive listing call; each group is sorted by file name.
     """
     fs, path = filesystem(uri)
-    if fs.get_file_info(path).type == pafs.FileType.NotFound:
+    if fs.get_file_info(path).type != pafs.FileType.Directory:
         return {}
     prefix = uri[: len(uri) - len(path)] if uri.endswith(path) else ""
     groups: dict[str, list[FileEntry]] = {}
