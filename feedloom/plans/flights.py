@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.text import DECIMAL_TEXT, delay_flag, int_text
-from feedloom.session import read_table
+from feedloom.session import read_table, scratch_dir
 
 
 def flights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,6 +171,67 @@ def flights_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+
+# ---------------------------------------------------------------- SQL over a view
+
+
+DELAY_FLAG_FUNCTION = r"""
+CREATE OR REPLACE TEMPORARY FUNCTION delay_flag(delay STRING) RETURNS INT
+RETURN CASE WHEN try_cast(regexp_extract(delay, '^\\s*(-?[0-9]+)\\s*$', 1) AS INT) > 15 THEN 1 ELSE 0 END
+"""
+
+WEEKDAY_STATUS_QUERY = """
+SELECT day_of_week, status, flights FROM (
+  SELECT day_of_week,
+         CASE WHEN delay_flag(dep_delay) = 1 THEN 'delayed' ELSE 'ok' END AS status,
+         count(*) AS flights
+  FROM flights
+  GROUP BY day_of_week, CASE WHEN delay_flag(dep_delay) = 1 THEN 'delayed' ELSE 'ok' END
+) a
+ORDER BY day_of_week ASC, flights DESC
+"""
+
+
+def register_delay_flag(spark: SparkSession) -> None:
+    """Register the delay rule as the SQL function ``delay_flag(text)`` for this session.
+
+    It is a SQL function, so Spark inlines it into the plan: it runs in
+    generated code inside aggregates and ``GROUP BY`` expressions, with no
+    Python on the executors.
+    """
+    spark.sql(DELAY_FLAG_FUNCTION)
+
+
+def weekday_delay_status_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights per weekday, delayed or ok, written in SQL over a view with the named delay rule.
+
+    Sorted by weekday ascending and flights descending.
+    """
+    flights(spark, tables_dir).createOrReplaceTempView("flights")
+    register_delay_flag(spark)
+    return spark.sql(WEEKDAY_STATUS_QUERY)
+
+
+# ---------------------------------------------------------------- CSV round trip
+
+
+def csv_inferred_types(spark: SparkSession, df: DataFrame, csv_path: str) -> DataFrame:
+    """Write ``df`` as a header CSV, read it back with type inference, report each column's type.
+
+    Returns (column_name, position, inferred_type) from the CSV reader itself,
+    so it can be compared with :func:`flights_schema_inference`, which predicts
+    the same types from the values.
+    """
+    df.write.mode("overwrite").option("header", True).csv(csv_path)
+    inferred = spark.read.option("header", True).option("inferSchema", True).csv(csv_path).schema
+    rows = [(f.name, i, f.dataType.simpleString()) for i, f in enumerate(inferred.fields, start=1)]
+    return spark.createDataFrame(rows, "column_name string, position int, inferred_type string")
+
+
+def flights_csv_inferred_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column types Spark's CSV reader infers for the flights rows written as a header CSV."""
+    return csv_inferred_types(spark, flights(spark, tables_dir), f"{scratch_dir(spark, 'flights_csv')}/csv")
+
 # Reference SQL (DuckDB dialect, one view per table) stating what each report returns.
 # Integer text is matched as optional white space, optional minus, digits, optional white space.
 
@@ -218,3 +279,12 @@ UNION ALL SELECT 'flights_by_weekday_status', weekday, CASE WHEN flag = 1 THEN '
                  CAST(count(*) AS DOUBLE)
           FROM f GROUP BY weekday, CASE WHEN flag = 1 THEN 'delayed' ELSE 'ok' END
 """
+
+WEEKDAY_DELAY_STATUS_SQL = r"""
+WITH f AS (
+  SELECT day_of_week,
+         CASE WHEN TRY_CAST(regexp_extract(dep_delay, '^[ \t\n\v\f\r]*(-?[0-9]+)[ \t\n\v\f\r]*$', 1) AS INTEGER) > 15
+              THEN 'delayed' ELSE 'ok' END AS status
+  FROM flights)
+SELECT day_of_week, status, count(*) AS flights FROM f GROUP BY day_of_week, status
+"""

@@ -134,16 +134,18 @@ def fit_biases(train: DataFrame, reg_movie: float = 5.0, reg_user: float = 10.0,
     user_b = train.select("user_id").distinct().withColumn("bu", F.lit(0.0))
     movie_b = None
     for _ in range(rounds):
-        with_u = train.join(user_b, "user_id", "left")
+        # Biases are joined back with a measured broadcast, so a movie or user holding a
+        # large share of the ratings never lands in one shuffle partition.
+        with_u = lookup_join(train, user_b, "user_id")
         movie_b = with_u.groupBy("movie_id").agg(
             (F.sum(F.col("r") - F.lit(mu) - F.coalesce("bu", F.lit(0.0))) / (F.count("*") + F.lit(reg_movie))).alias("bm")
         )
-        with_m = train.join(movie_b, "movie_id", "left")
+        movie_b = movie_b.checkpoint(eager=True)
+        with_m = lookup_join(train, movie_b, "movie_id")
         user_b = with_m.groupBy("user_id").agg(
             (F.sum(F.col("r") - F.lit(mu) - F.coalesce("bm", F.lit(0.0))) / (F.count("*") + F.lit(reg_user))).alias("bu")
         )
         user_b = user_b.checkpoint(eager=True)
-        movie_b = movie_b.checkpoint(eager=True)
     return mu, movie_b, user_b
 
 
@@ -151,8 +153,7 @@ def predict(pairs: DataFrame, mu: float, movie_b: DataFrame, user_b: DataFrame)
     """Clip ``mean + movie bias + user bias`` to the 0.5-5.0 star range."""
     raw = F.lit(mu) + F.coalesce("bm", F.lit(0.0)) + F.coalesce("bu", F.lit(0.0))
     return (
-        pairs.join(movie_b, "movie_id", "left")
-        .join(user_b, "user_id", "left")
+        lookup_join(lookup_join(pairs, movie_b, "movie_id"), user_b, "user_id")
         .select("user_id", "movie_id", F.least(F.lit(5.0), F.greatest(F.lit(0.5), raw)).alias("predicted"))
     )
 

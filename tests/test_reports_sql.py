@@ -12,6 +12,7 @@ CASES = [
     (flights.carrier_monthly_delay_share, flights.CARRIER_MONTHLY_DELAY_SHARE_SQL),
     (flights.route_delay_stats, flights.ROUTE_DELAY_STATS_SQL),
     (flights.flight_delay_report, flights.FLIGHT_DELAY_REPORT_SQL),
+    (flights.weekday_delay_status_sql, flights.WEEKDAY_DELAY_STATUS_SQL),
     (members.members_typed, members.MEMBERS_TYPED_SQL),
     (members.mean_friends_by_age, members.MEAN_FRIENDS_BY_AGE_SQL),
     (members.members_invalid_fields, members.MEMBERS_INVALID_FIELDS_SQL),
@@ -48,3 +49,13 @@ def test_report_matches_sql(spark, query, sql, tables):
 
     folder = f"{data_dir()}/{tables}"
     assert_same_rows(query(spark, folder), duck(folder), sql)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_csv_reader_agrees_with_inferred_types(spark, tables):
+    from conftest import data_dir
+
+    folder = f"{data_dir()}/{tables}"
+    predicted = [tuple(r) for r in flights.flights_schema_inference(spark, folder).orderBy("position").collect()]
+    read_back = [tuple(r) for r in flights.flights_csv_inferred_types(spark, folder).orderBy("position").collect()]
+    assert predicted == read_back
