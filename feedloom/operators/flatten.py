@@ -89,6 +89,45 @@ def flat_names(schema: T.StructType) -> list[tuple[str, T.DataType]]:
     return list(zip(unique_names(names), [t for _, t in cols]))
 
 
+def flat_leaves(schema: T.StructType) -> list[tuple[tuple[str, ...], str, T.DataType]]:
+    """Each flat column of ``schema`` as (path through the nesting, final name, type).
+
+    A path lists field names and ``[]`` for each array level, so two schemas
+    can be compared leaf by leaf.
+    """
+    cols = [((f.name,), f.name, f.dataType) for f in schema.fields]
+    while True:
+        idx = next((i for i, (_, _, dt) in enumerate(cols) if _is_nested(dt)), None)
+        if idx is None:
+            break
+        path, name, dt = cols.pop(idx)
+        if isinstance(dt, T.StructType):
+            cols = [(p, clean_name(n), t) for p, n, t in cols]
+            cols += [((*path, f.name), clean_name(f"{name}.{f.name}"), f.dataType) for f in dt.fields]
+        else:
+            cols.append(((*path, "[]"), name, dt.elementType))
+    names = unique_names([n for _, n, _ in cols])
+    return [(p, n, t) for (p, _, t), n in zip(cols, names)]
+
+
+def flattens_alike(host: T.StructType, guest: T.StructType) -> bool:
+    """True when documents that fit ``guest`` flatten under ``host`` to the same non-NULL values.
+
+    Every leaf of ``guest`` must sit at the same path in ``host`` with the same
+    type and flat name, and keep its order among the others. Leaves only
+    ``host`` has are NULL for such documents and add no rows (an absent array
+    gives one row), so the rows differ only by all-NULL columns.
+    """
+    hosted = {p: (i, n, t) for i, (p, n, t) in enumerate(flat_leaves(host))}
+    order = []
+    for path, name, dtype in flat_leaves(guest):
+        found = hosted.get(path)
+        if found is None or found[1] != name or found[2] != dtype:
+            return False
+        order.append(found[0])
+    return order == sorted(order)
+
+
 def flatten(df: DataFrame) -> DataFrame:
     """Flatten every struct and array column of ``df`` (see the module docstring).
 

@@ -147,9 +147,11 @@ def feed_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A line is late when it arrived at or after midnight starting the second
     day after its batch day; a line with no arrival time is never late.
-    Distinct lines are counted exactly with a two-level aggregate (first by
-    the full line identity, then by feed and day), so nothing is collected
-    per group.
+    Distinct lines are counted with a two-level aggregate (first by the line
+    identity, then by feed and day), so nothing is collected per group. The
+    body enters the shuffle as its SHA-256 digest and length rather than its
+    text, which can be kilobytes long; two different bodies would have to
+    collide in both to be counted once.
     """
     df = feed_lines(spark, tables_dir)
     cutoff = F.to_timestamp(F.date_add(F.to_date("batch_day", "yyyyMMdd"), 2))
@@ -159,13 +161,14 @@ def feed_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
         "batch_day",
         "source_file",
         "line_no",
-        "body",
+        F.sha2("body", 256).alias("body_digest"),
+        F.length("body").alias("body_length"),
         F.when(~blank & ~_is_doc(), 1).otherwise(0).alias("corrupt"),
         F.when(blank, 1).otherwise(0).alias("blank"),
         F.when(F.col("received_at").cast("timestamp_ntz") >= cutoff.cast("timestamp_ntz"), 1).otherwise(0).alias("late"),
         F.when(F.col("received_at").isNull(), 1).otherwise(0).alias("unstamped"),
     )
-    copies = flags.groupBy("feed", "batch_day", "source_file", "line_no", "body").agg(
+    copies = flags.groupBy("feed", "batch_day", "source_file", "line_no", "body_digest", "body_length").agg(
         F.count("*").alias("n"),
         F.sum("corrupt").alias("corrupt"),
         F.sum("blank").alias("blank"),
