@@ -1,6 +1,6 @@
 """Flatten nested rows: arrays become rows, structs become columns.
 
-Contract of :func:`flatten`:
+What :func:`flatten` guarantees:
 
 1. No input row is lost: a NULL or empty array, or a NULL element, gives one
    row holding NULL (``explode_outer``).

@@ -14,6 +14,8 @@ mapped to the types Spark's JSON reader would infer:
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,9 +86,17 @@ def normalize_inferred(dt: T.DataType) -> T.DataType:
 
 
 def variant_type_to_struct(text: str | None) -> T.StructType:
-    """Convert one merged variant type string to a StructType (empty if not an object)."""
+    """Convert one merged variant type string to a StructType (empty if not an object).
+
+    Many groups share a type string, so each distinct string is parsed once.
+    """
     if not text or not text.strip().upper().startswith("OBJECT"):
         return T.StructType([])
+    return _parse_object_type(text)
+
+
+@functools.lru_cache(maxsize=4096)
+def _parse_object_type(text: str) -> T.StructType:
     dt = T.DataType.fromDDL(_variant_type_to_ddl(text))
     result = normalize_inferred(dt)
     return result if isinstance(result, T.StructType) else T.StructType([])
