@@ -35,13 +35,31 @@ def rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookup_join(counts, titles(spark, tables_dir), "movie_id", "left")
 
 
-def movie_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rating rows per movie with title, positioned most rated first (ties: smaller id)."""
-    df = rating_counts(spark, tables_dir)
+def position_counts(df: DataFrame) -> DataFrame:
+    """Counted movies positioned most rated first (ties: smaller id)."""
     ranked = with_position(df, [F.col("rating_count").desc(), F.col("movie_id").asc()])
     return ranked.select("movie_id", "title", "rating_count", F.col("position").cast("int"))
 
 
+def movie_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating rows per movie with title, positioned most rated first (ties: smaller id)."""
+    return position_counts(rating_counts(spark, tables_dir))
+
+
+def movie_rating_counts_from_csv(spark: SparkSession, ratings_csv: str, titles_csv: str) -> DataFrame:
+    """Rating rows per movie with titles, from CSV files with a header row.
+
+    Both files are read with their header names and every field as text; the
+    movie key is cast to a 64-bit integer before counting and the lookup.
+    """
+    rated = spark.read.option("header", True).csv(ratings_csv).select(F.col("movie_id").cast("bigint").alias("movie_id"))
+    named = spark.read.option("header", True).csv(titles_csv).select(
+        F.col("movie_id").cast("bigint").alias("movie_id"), "title"
+    )
+    counts = rated.groupBy("movie_id").agg(F.count("*").alias("rating_count"))
+    return position_counts(lookup_join(counts, named, "movie_id", "left"))
+
+
 def top_movies(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most rated movies with titles; a distributed top-k, then ranks 1..k."""
     counts = ratings(spark, tables_dir).groupBy("movie_id").agg(F.count("*").alias("rating_count"))

@@ -59,3 +59,17 @@ def test_csv_reader_agrees_with_inferred_types(spark, tables):
     predicted = [tuple(r) for r in flights.flights_schema_inference(spark, folder).orderBy("position").collect()]
     read_back = [tuple(r) for r in flights.flights_csv_inferred_types(spark, folder).orderBy("position").collect()]
     assert predicted == read_back
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_csv_sourced_reports_match_sql(spark, tables, tmp_path):
+    from conftest import data_dir
+
+    folder = f"{data_dir()}/{tables}"
+    friends, rated, named = (str(tmp_path / n) for n in ("friends", "ratings", "titles"))
+    spark.read.parquet(f"{folder}/members.parquet").select(*members.FRIENDS_CSV_COLUMNS).write.csv(friends)
+    spark.read.parquet(f"{folder}/ratings.parquet").write.option("header", True).csv(rated)
+    spark.read.parquet(f"{folder}/titles.parquet").write.option("header", True).csv(named)
+    con = duck(folder)
+    assert_same_rows(members.mean_friends_from_csv(spark, friends), con, members.MEAN_FRIENDS_BY_AGE_SQL)
+    assert_same_rows(ratings.movie_rating_counts_from_csv(spark, rated, named), con, ratings.MOVIE_RATING_COUNTS_SQL)
