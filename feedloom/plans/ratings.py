@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.text import decimal_text
 from feedloom.operators.joins import lookup_join
-from feedloom.operators.merge import latest_by_key
+from feedloom.operators.merge import upsert
 from feedloom.operators.ranking import with_position
 from feedloom.session import read_table, scratch_dir
 
@@ -123,10 +123,7 @@ def merge_latest_ratings(current: DataFrame | None, batch: DataFrame) -> DataFra
     The latest ``rated_at`` wins; among equal times the greatest rating text,
     NULL lowest. Batches may arrive in any grouping and order.
     """
-    union = batch.select(*RATING_KEY, *RATING_PAYLOAD)
-    if current is not None:
-        union = current.select(*RATING_KEY, *RATING_PAYLOAD).unionByName(union)
-    return latest_by_key(union, RATING_KEY, [F.col("rated_at"), F.col("rating")], RATING_PAYLOAD)
+    return upsert(current, batch, RATING_KEY, [F.col("rated_at"), F.col("rating")], RATING_PAYLOAD)
 
 
 def latest_user_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -101,3 +101,30 @@ def test_null_profile_law(spark, sf001):
     profile = feeds.flattened_null_profile(spark, sf001).collect()
     assert [r.position for r in profile] == list(range(1, len(profile) + 1))
     assert all(r.non_null + r.nulls == total for r in profile)
+
+
+def test_file_readers(spark, tmp_path):
+    from feedloom.sources.json_docs import read_json_documents, read_json_lines, read_with_master_schema
+
+    lines = tmp_path / "lines"
+    lines.mkdir()
+    # Made-up lines, one of them broken on purpose.
+    (lines / "a.json").write_text('{"id":1,"tags":["x"]}\n{bad\n\n{"id":2,"Name":"n","extra":true}\n')
+    df = read_json_lines(spark, str(lines))
+    assert df.columns == ["Name", "_corrupt_record", "extra", "id", "tags"]
+    assert sorted(((r.id, r._corrupt_record) for r in df.collect()), key=str) == sorted(
+        [(None, "{bad"), (1, None), (2, None)], key=str
+    )
+
+    master = tmp_path / "master.json"
+    master.write_text('{\n  "id": 0,\n  "name": "x",\n  "tags": ["t"]\n}\n')
+    bound = read_with_master_schema(spark, str(master), str(lines))
+    assert bound.columns == ["id", "name", "tags", "_corrupt_record"]
+    assert sorted((r.id, r.name) for r in bound.collect() if r.id is not None) == [(1, None), (2, None)]
+
+    whole = tmp_path / "whole"
+    whole.mkdir()
+    (whole / "a.json").write_text('[\n {"id": 1},\n {"id": 2}\n]')
+    (whole / "b.json").write_text('{"id": 3}')
+    (whole / "c.json").write_text("[]")
+    assert sorted(r.id for r in read_json_documents(spark, str(whole)).collect()) == [1, 2, 3]
