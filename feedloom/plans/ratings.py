@@ -14,7 +14,7 @@ from feedloom.functions.text import decimal_text
 from feedloom.operators.joins import lookup_join
 from feedloom.operators.merge import upsert
 from feedloom.operators.ranking import with_position
-from feedloom.session import read_table, scratch_dir
+from feedloom.session import checkpoint_root, read_table, scratch_dir
 
 
 def ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,6 +145,7 @@ def fit_biases(train: DataFrame, reg_movie: float = 5.0, reg_user: float = 10.0,
     Each round is two grouped aggregates and two joins on the training rows;
     nothing is collected except the single global mean.
     """
+    checkpoint_root(train.sparkSession)
     mu = train.agg(F.avg("r")).first()[0]
     user_b = train.select("user_id").distinct().withColumn("bu", F.lit(0.0))
     movie_b = None

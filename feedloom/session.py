@@ -16,15 +16,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that must cut lineage or stage files write below it, never to a
-    machine-local temporary folder.
+    machine-local temporary folder. The SparkContext's checkpoint folder wins;
+    otherwise ``spark.checkpoint.dir`` is read from the session and set on the
+    context so ``DataFrame.checkpoint`` uses it too. Only a local-mode session,
+    which runs on one machine, falls back to a fresh temporary folder when
+    neither is set.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
-        )
+        if not root and sc.master.startswith("local"):
+            import tempfile
+
+            root = tempfile.mkdtemp(prefix="feedloom-checkpoints-")
+        if not root:
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir() or root
     return root.rstrip("/")
 
 
