@@ -18,7 +18,6 @@ from feedloom.operators.merge import latest_by_key
 from feedloom.session import read_table, scratch_dir
 from feedloom.sources.json_docs import explode_documents, parse_json_column
 from feedloom.sources.json_schema import (
-    CORRUPT,
     infer_object_schema,
     infer_object_schemas,
     json_object_flag,

@@ -231,3 +231,12 @@ def test_approx_distinct_accounts(spark, tables):
     assert set(actual) == set(exact)
     for feed, accounts in exact.items():
         assert abs(actual[feed] - len(accounts)) <= 0.05 * len(accounts)
+
+
+def test_schema_report_matches_flattened_schemas(spark, tables):
+    report = {}
+    for r in feeds.feed_schema_report(spark, tables).orderBy("feed", "position").collect():
+        report.setdefault(r.feed, []).append((r.column_name, r.data_type))
+    for feed, described in report.items():
+        flat = feeds.flatten_lines(feeds.feed_lines(spark, tables, feed).select("body"))
+        assert described == [(f.name, f.dataType.simpleString()) for f in flat.schema.fields], feed
