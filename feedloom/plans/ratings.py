@@ -63,9 +63,15 @@ def movie_rating_counts_from_csv(spark: SparkSession, ratings_csv: str, titles_c
 def top_movies(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most rated movies with titles; a distributed top-k, then ranks 1..k."""
     counts = ratings(spark, tables_dir).groupBy("movie_id").agg(F.count("*").alias("rating_count"))
-    top = counts.orderBy(F.col("rating_count").desc(), F.col("movie_id").asc()).limit(k)
-    # Only the k counted rows are shipped to every task; the titles are scanned where they lie.
-    named = titles(spark, tables_dir).select("movie_id", "title").join(F.broadcast(top), "movie_id", "right")
+    # The k rows are checkpointed, so the ratings are scanned and aggregated once for both uses.
+    checkpoint_root(spark)
+    top = counts.orderBy(F.col("rating_count").desc(), F.col("movie_id").asc()).limit(k).checkpoint(eager=True)
+    # Both broadcasts hold at most k rows: the k movie ids pick their titles (movie_id is
+    # unique among titles) where the titles lie, then the k counted rows take those titles.
+    top_titles = titles(spark, tables_dir).select("movie_id", "title").join(
+        F.broadcast(top.select("movie_id")), "movie_id", "left_semi"
+    )
+    named = top.join(F.broadcast(top_titles), "movie_id", "left")
     w = Window.orderBy(F.col("rating_count").desc(), F.col("movie_id").asc())
     return named.select(F.row_number().over(w).cast("int").alias("rank"), "movie_id", "title", "rating_count")
 
