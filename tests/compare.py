@@ -10,8 +10,6 @@ import os
 
 import duckdb
 
-TABLE_NAMES = None
-
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with one view per Parquet table of ``tables_dir``."""
