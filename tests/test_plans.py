@@ -64,3 +64,10 @@ def test_record_counting_job_count_does_not_grow_with_files(spark, scratch):
         return len(sc.statusTracker().getJobIdsForGroup(group))
 
     assert jobs_for(2) == jobs_for(12)
+
+
+def test_daily_volume_shuffles_digests_not_bodies(spark, sf001):
+    text = plan(feeds.feed_daily_volume(spark, sf001))
+    exchanges = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and any("body_digest" in line for line in exchanges)
+    assert not any("body#" in line for line in exchanges)
