@@ -40,7 +40,7 @@ def checksum(data: bytes) -> int:
     return xxhash.xxh64_intdigest(data) & 0xFFFFFFFF
 
 
-def write_frames(stream, documents: Iterable[tuple[int | None, bytes]], level: int = 3) -> tuple[int, int]:
+def write_frames(stream, documents: Iterable[tuple[int | None, bytes]], level: int = 1) -> tuple[int, int]:
     """Write (document id, ids as bytes) pairs and both tables to a binary stream; returns the documents and ids written."""
     press = zstandard.ZstdCompressor(level=level)
     doc_ids, entries, plain = [], [], 0

@@ -22,6 +22,8 @@ VOCABULARY = "byte_bpe_50k.json"
 _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 #: How byte-level vocabularies of this family split a text before they merge bytes.
 SPLITS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+#: Signs that often end a word; they are split from it.
+MARKS = frozenset(".,:;?!")
 _BEFORE_WORD = re.compile(r"(?= \S)")
 
 
@@ -45,7 +47,8 @@ class _SplitIds(dict):
         self._tokenize, self._letters, self._remember = model.tokenize, _byte_letters(), remember
 
     def merged(self, split: str) -> bytes:
-        return array("I", [t.id for t in self._tokenize(split.encode().decode("latin-1").translate(self._letters))]).tobytes()
+        letters = "\u0120" + split[1:] if split[0] == " " and split[1:].isalnum() and split.isascii() else split.encode().decode("latin-1").translate(self._letters)
+        return array("I", [t.id for t in self._tokenize(letters)]).tobytes()
 
     def __missing__(self, split: str) -> bytes:
         ids = self.merged(split)
@@ -63,6 +66,9 @@ class _PieceIds(dict):
         self._splits, self._before, self._remember = splits, before, remember
 
     def __missing__(self, piece: str) -> bytes:
+        word = piece[:-1]
+        if piece[-1:] in MARKS and word.isalpha():
+            return self[word] + self._splits[piece[-1]]
         splits, text = self._splits, self._before + piece
         ids = splits.merged(text) if piece.isalpha() else b"".join([splits[s] for s in SPLITS.findall(text)])
         if len(self) >= self._remember:
@@ -74,7 +80,7 @@ class _PieceIds(dict):
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, remembering up to ``remember`` pieces."""
 
-    def __init__(self, path: str, remember: int = 500_000):
+    def __init__(self, path: str, remember: int = 800_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
