@@ -23,7 +23,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,18 +88,21 @@ def _word_hash(word: str) -> int:
 
 def _functions(count: int, seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
     rng = np.random.default_rng(seed)
-    return rng.integers(0, 2**64, count, dtype="u8") | np.uint64(1), rng.integers(0, 2**64, count, dtype="u8")
+    return rng.integers(0, 2**32, count, dtype="u4") | np.uint32(1), rng.integers(0, 2**32, count, dtype="u4")
+
+
+_FACTORS, _TERMS = (x[:, None] for x in _functions(BANDS * ROWS))
 
 
 def minima(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of each hash function over a set, as unsigned 32-bit integers."""
-    a, b = _functions(BANDS * ROWS)
-    low = (shingles & np.uint64(0xFFFFFFFF))[None, :]
-    out = np.full(len(a), 2**32 - 1, dtype="u8")
-    for i in range(0, low.shape[1], 4096):  # long texts in steps that fit in the processor's cache
-        values = (a[:, None] * low[:, i : i + 4096] + b[:, None]) >> np.uint64(32)
+    """The smallest value of each hash function over a set, as 32-bit integers widened to 64."""
+    low = (shingles >> np.uint64(32)).astype("u4")
+    out = np.full(BANDS * ROWS, 2**32 - 1, dtype="u4")
+    for i in range(0, len(low), 512):  # in steps that stay in the processor's cache
+        values = _FACTORS * low[i : i + 512]
+        values += _TERMS
         np.minimum(out, values.min(axis=1), out=out)
-    return out
+    return out.astype("u8")
 
 
 def sketch(docs: DataFrame) -> DataFrame:
@@ -151,34 +153,55 @@ def _keep_likely(limit: float):
     return work
 
 
-def _compare_blocks(limit: float):
-    """Likely pairs of two blocks of one bucket, or within one; never two classes of the same group."""
+def _compare_blocks(limit: float, nearest: bool):
+    """Likely pairs of classes of different groups, from rows that each hold one cell: two blocks of a bucket, or one.
+
+    With ``nearest``, only the likeliest partner of each stranger.
+    """
 
-    def work(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        _, with_main, one, two = key
-        ids, group, block, stranger = (rows[c].to_numpy() for c in ("a", "group", "block", "stranger"))
-        bits = np.frombuffer(b"".join(rows["bits"]), "u1").reshape(len(rows), -1)
+    def cell(with_main: bool, one: int, two: int, ids, group, stranger, block, bits) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         first = np.flatnonzero(stranger & (block == one))
         second = np.flatnonzero(~stranger if with_main else stranger & (block == two))
-        found = []
-        for i in first:
-            js = second[group[second] != group[i]]
-            if not with_main and one == two:
-                js = js[ids[js] > ids[i]]
-            js = js[estimates(bits[i], bits[js]) >= limit - MARGIN]
-            found += [(min(ids[i], j), max(ids[i], j)) for j in ids[js]]
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+        step = max(1, 2**16 // max(1, len(second)))
+        for lo in range(0, len(first), step):
+            i = first[lo : lo + step]
+            value = np.where(group[i][:, None] != group[second], estimates(bits[i][:, None], bits[second]), -1.0)
+            if nearest and len(second):
+                at = value.argmax(axis=1)
+                rows = np.flatnonzero(value[np.arange(len(i)), at] >= limit - MARGIN)
+                yield ids[i[rows]], ids[second[at[rows]]]
+            else:
+                rows, columns = np.nonzero(value >= limit - MARGIN)
+                yield ids[i[rows]], ids[second[columns]]
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            lists = b["rows"]
+            ends, flat = lists.offsets.to_numpy(), lists.values
+            start = int(ends[0]) if len(ends) else 0
+            ids, group, stranger, block = (flat.field(c).to_numpy(zero_copy_only=False) for c in ("a", "group", "stranger", "block"))
+            bits = np.frombuffer(b"".join(flat.field("bits").to_pylist()), "u1").reshape(len(ids), -1)
+            keys = zip(*(b[c].to_pylist() for c in ("with_main", "one", "two")), strict=True)
+            found = [
+                pair
+                for key, lo, hi in zip(keys, ends[:-1] - start, ends[1:] - start, strict=True)
+                for pair in cell(*key, *(x[lo:hi] for x in (ids, group, stranger, block, bits)))
+            ]
+            x, y = (np.concatenate([p[k] for p in found]) if found else np.empty(0, "i8") for k in (0, 1))
+            yield pa.RecordBatch.from_pydict({"a": np.minimum(x, y), "b": np.maximum(x, y)})
 
     return work
 
 
-def _apart(grouped: DataFrame, bits: DataFrame, limit: float) -> DataFrame:
+def _apart(shared: DataFrame, joined: DataFrame, bits: DataFrame, limit: float, nearest: bool) -> DataFrame:
     """Likely pairs of classes that share a bucket but no group.
 
     In each bucket the group of its smallest class is the main one; the rest
     are strangers. Strangers meet each other and the main group, block by
     block. A bucket that is nearly one group so costs little more than its size.
     """
+    grouped = shared.join(joined.withColumnRenamed("node", "a"), "a", "left")
+    grouped = store(grouped.select("band", "a", F.coalesce("group", "a").alias("group")), "grouped")
     mains = grouped.groupBy("band").agg(F.min_by("group", "a").alias("main"), F.min("group").alias("least"), F.max("group").alias("most"))
     mains = store(mains.where("least < most").select("band", "main"), "mains")
     mixed = grouped.join(mains, "band").select("band", "a", "group", (F.col("group") != F.col("main")).alias("stranger"))
@@ -192,8 +215,10 @@ def _apart(grouped: DataFrame, bits: DataFrame, limit: float) -> DataFrame:
             transform(sequence(0, strange - 1), i -> struct(false AS with_main, least(i, block) AS one, greatest(i, block) AS two))
             || transform(sequence(0, own - 1), i -> struct(true AS with_main, block AS one, i AS two))
         ELSE transform(sequence(0, strange - 1), i -> struct(true AS with_main, i AS one, block AS two)) END""")
-    meets = rows.select("band", "a", "group", "stranger", "block", "bits", F.explode(cells).alias("cell")).select("*", "cell.*")
-    return meets.groupBy("band", "with_main", "one", "two").applyInPandas(_compare_blocks(limit), "a long, b long").distinct()
+    meets = rows.select("band", F.struct("a", "group", "stranger", "block", "bits").alias("row"), F.explode(cells).alias("cell"))
+    # A cell holds two blocks at most.
+    packed = meets.groupBy("band", "cell").agg(F.collect_list("row").alias("rows")).select("cell.*", "rows")
+    return packed.mapInArrow(_compare_blocks(limit, nearest), "a long, b long").distinct()
 
 
 def _confirm(percent: int):
@@ -285,11 +310,13 @@ def near_duplicates(docs: DataFrame, percent: int = 75, doc_id: str = "doc_id",
         pairs = pairs.join(bits.select(F.col("doc_id").alias(side), F.col("bits").alias(f"{side}_bits")), side)
     tried = store(pairs.mapInArrow(_keep_likely(limit), "a long, b long"), "pairs")
     texts = store(rows.join(shared.select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_semi"), "texts")
-    joined = components(_links(tried, texts, percent))
+    groups = components(_links(tried, texts, percent))
 
-    grouped = shared.join(joined.withColumnRenamed("node", "a"), "a", "left").select("band", "a", F.coalesce("group", "a").alias("group"))
-    late = _apart(store(grouped, "grouped"), bits, limit).join(tried, ["a", "b"], "left_anti")
-    groups = components(joined.select(F.col("node").alias("a"), F.col("group").alias("b")).union(_links(late, texts, percent)))
+    # First each stranger's likeliest partner: that joins most of what belongs together. Then all pairs that are still apart.
+    for nearest in (True, False):
+        pairs = store(_apart(shared, groups, bits, limit, nearest).join(tried, ["a", "b"], "left_anti"), "pairs")
+        links = groups.select(F.col("node").alias("a"), F.col("group").alias("b")).union(_links(pairs, texts, percent))
+        groups, tried = components(links), tried.union(pairs)
 
     found = member.join(groups.withColumnRenamed("node", "class"), "class", "left")
     found = found.select("doc_id", "n_shingles", F.coalesce("group", "class").alias("component_id"))
