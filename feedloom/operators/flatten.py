@@ -25,6 +25,7 @@ collide without regard to case get the first free suffix ``_2``, ``_3``, ....
 
 from __future__ import annotations
 
+import itertools
 import re
 from dataclasses import dataclass
 
@@ -136,7 +137,7 @@ def flatten(df: DataFrame) -> DataFrame:
     does not grow with the number of columns.
     """
     fields = df.schema.fields
-    counter = iter(range(1_000_000))
+    counter = itertools.count()
 
     def fresh() -> str:
         return f"_w{next(counter)}"

@@ -18,9 +18,10 @@ PRICE_TABLE = "stock_prices"
 
 
 def store_orc_table(spark: SparkSession, df: DataFrame, table: str, location: str) -> None:
-    """Write ``df`` as ORC at a new ``location`` and register it as catalog table ``table``."""
+    """Write ``df`` as ORC at a new ``location`` and point catalog table ``table`` to it; older data stay where they are."""
     df.write.mode("errorifexists").orc(location)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING ORC LOCATION '{location}'")
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE {table} USING ORC LOCATION '{location}'")
 
 
 def register_views(spark: SparkSession, tables_dir: str, names: list[str]) -> None:
@@ -47,21 +48,20 @@ def describe_table(spark: SparkSession, table: str) -> DataFrame:
     return described.select(F.col("col_name").alias("column_name"), F.col("data_type"))
 
 
-def ensure_price_table(spark: SparkSession, tables_dir: str) -> None:
-    """Store the valid stock price lines as the ORC catalog table, unless it exists already."""
-    if not spark.catalog.tableExists(PRICE_TABLE):
-        typed = validate_quote_lines(quote_lines(spark, tables_dir)).where("valid").select(*QUOTE_FIELDS)
-        store_orc_table(spark, typed, PRICE_TABLE, f"{scratch_dir(spark, 'catalog')}/{PRICE_TABLE}")
+def store_price_table(spark: SparkSession, tables_dir: str) -> None:
+    """Store the valid stock price lines of these tables as the ORC catalog table."""
+    typed = validate_quote_lines(quote_lines(spark, tables_dir)).where("valid").select(*QUOTE_FIELDS)
+    store_orc_table(spark, typed, PRICE_TABLE, f"{scratch_dir(spark, 'catalog')}/{PRICE_TABLE}")
 
 
 def catalog_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the valid stock price lines as an ORC catalog table, name the inputs, list it all."""
-    ensure_price_table(spark, tables_dir)
+    store_price_table(spark, tables_dir)
     register_views(spark, tables_dir, ["quote_lines", "flights", "ratings", "titles"])
     return list_catalog(spark)
 
 
 def price_table_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Column names and types of the stored ORC price table, as the catalog reports them."""
-    ensure_price_table(spark, tables_dir)
+    store_price_table(spark, tables_dir)
     return describe_table(spark, PRICE_TABLE)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.text import decimal_text
-from feedloom.operators.joins import lookup_join
 from feedloom.operators.merge import upsert
 from feedloom.operators.ranking import with_position
 from feedloom.session import checkpoint_root, read_table, scratch_dir
@@ -32,7 +31,7 @@ def usable_rating(col: str = "rating"):
 def rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rating rows per movie with its title (aggregate first, then look titles up)."""
     counts = ratings(spark, tables_dir).groupBy("movie_id").agg(F.count("*").alias("rating_count"))
-    return lookup_join(counts, titles(spark, tables_dir), "movie_id", "left")
+    return counts.join(titles(spark, tables_dir), "movie_id", "left")
 
 
 def position_counts(df: DataFrame) -> DataFrame:
@@ -57,7 +56,7 @@ def movie_rating_counts_from_csv(spark: SparkSession, ratings_csv: str, titles_c
         F.col("movie_id").cast("bigint").alias("movie_id"), "title"
     )
     counts = rated.groupBy("movie_id").agg(F.count("*").alias("rating_count"))
-    return position_counts(lookup_join(counts, named, "movie_id", "left"))
+    return position_counts(counts.join(named, "movie_id", "left"))
 
 
 def top_movies(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
@@ -78,7 +77,7 @@ def top_movies(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
 
 def ratings_with_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rating row with its movie title (NULL for unknown movies)."""
-    return lookup_join(ratings(spark, tables_dir), titles(spark, tables_dir), "movie_id", "left").select(
+    return ratings(spark, tables_dir).join(titles(spark, tables_dir), "movie_id", "left").select(
         "user_id", "movie_id", "rating", "rated_at", "title"
     )
 
@@ -113,9 +112,12 @@ def user_rating_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_movie_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct raters per movie (HyperLogLog++, about 1% relative error)."""
+    """Estimated distinct raters per movie (HyperLogLog sketches, about 1% relative error).
+
+    A sketch grows with what it has seen, so movies with few ratings carry small ones.
+    """
     return ratings(spark, tables_dir).groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", rsd=0.01).cast("double").alias("raters")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", 14)).cast("double").alias("raters")
     )
 
 
@@ -158,12 +160,12 @@ def fit_biases(train: DataFrame, reg_movie: float = 5.0, reg_user: float = 10.0,
     for _ in range(rounds):
         # Biases are joined back with a measured broadcast, so a movie or user holding a
         # large share of the ratings never lands in one shuffle partition.
-        with_u = lookup_join(train, user_b, "user_id")
+        with_u = train.join(user_b, "user_id", "left")
         movie_b = with_u.groupBy("movie_id").agg(
             (F.sum(F.col("r") - F.lit(mu) - F.coalesce("bu", F.lit(0.0))) / (F.count("*") + F.lit(reg_movie))).alias("bm")
         )
         movie_b = movie_b.checkpoint(eager=True)
-        with_m = lookup_join(train, movie_b, "movie_id")
+        with_m = train.join(movie_b, "movie_id", "left")
         user_b = with_m.groupBy("user_id").agg(
             (F.sum(F.col("r") - F.lit(mu) - F.coalesce("bm", F.lit(0.0))) / (F.count("*") + F.lit(reg_user))).alias("bu")
         )
@@ -175,7 +177,7 @@ def predict(pairs: DataFrame, mu: float, movie_b: DataFrame, user_b: DataFrame)
     """Clip ``mean + movie bias + user bias`` to the 0.5-5.0 star range."""
     raw = F.lit(mu) + F.coalesce("bm", F.lit(0.0)) + F.coalesce("bu", F.lit(0.0))
     return (
-        lookup_join(lookup_join(pairs, movie_b, "movie_id"), user_b, "user_id")
+        pairs.join(movie_b, "movie_id", "left").join(user_b, "user_id", "left")
         .select("user_id", "movie_id", F.least(F.lit(5.0), F.greatest(F.lit(0.5), raw)).alias("predicted"))
     )
 

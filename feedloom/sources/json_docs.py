@@ -79,7 +79,8 @@ def read_json_lines(
 def explode_documents(df: DataFrame, content: str, keep: Sequence[str] = ()) -> DataFrame:
     """Split whole-file JSON texts into one JSON text per record (column ``record``).
 
-    A top-level array gives one record per element, a single object one
+    A top-level array gives one record per element (a ``null`` one has no
+    values), a single object one
     record, ``[]`` none, and a text that is not valid JSON one record holding
     the text itself (which then parses as corrupt). Only JVM JSON functions
     are used, so files of any size are handled the same way.
@@ -87,7 +88,7 @@ def explode_documents(df: DataFrame, content: str, keep: Sequence[str] = ()) ->
     text = F.col(content)
     is_array = F.json_array_length(text).isNotNull()
     elements = F.from_json(text, "array<string>")
-    records = F.when(is_array, F.filter(elements, lambda e: e.isNotNull())).otherwise(F.array(text))
+    records = F.when(is_array, F.transform(elements, lambda e: F.coalesce(e, F.lit("{}")))).otherwise(F.array(text))
     return df.select(*[F.col(k) for k in keep], F.explode(records).alias("record"))
 
 

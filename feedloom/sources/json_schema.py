@@ -103,8 +103,11 @@ def _parse_object_type(text: str) -> T.StructType:
 
 
 def json_object_flag(body: Column) -> Column:
-    """True when the text parses as one JSON object (arrays, scalars and broken text are not)."""
-    return F.json_object_keys(body).isNotNull()
+    """True when the text parses as one JSON object (arrays, scalars, broken text and text after the object are not)."""
+    # The key reader stops after the first value. Inside a list or an object, anything that follows shows.
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    closed = F.json_object_keys(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull()
+    return F.coalesce(F.json_object_keys(body).isNotNull() & alone & closed, F.lit(False))
 
 
 def infer_object_schema(df: DataFrame, body: str) -> T.StructType:

@@ -11,6 +11,11 @@ import os
 import duckdb
 
 
+def data_dir() -> str:
+    """The folder that holds the table folders."""
+    return os.environ["TEST_DATA_DIR"].rstrip("/")
+
+
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with one view per Parquet table of ``tables_dir``."""
     con = duckdb.connect()

@@ -14,7 +14,7 @@ INT_TEXT = r"TRY_CAST(regexp_extract(arr_delay, '^[ \t\n\v\f\r]*(-?[0-9]+)[ \t\n
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def tables(request):
-    from conftest import data_dir
+    from compare import data_dir
 
     return f"{data_dir()}/{request.param}"
 

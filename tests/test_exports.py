@@ -14,7 +14,7 @@ WS = " \t\n\r\f\v"
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def tables(request):
-    from conftest import data_dir
+    from compare import data_dir
 
     return f"{data_dir()}/{request.param}"
 

@@ -116,7 +116,7 @@ def test_properties(spark, docs):
 @pytest.mark.parametrize("feed,query", [("policy", feeds.flatten_nested_docs), ("claim", feeds.flatten_claim_lines)])
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_feed_row_counts(spark, feed, query, tables):
-    from conftest import data_dir
+    from compare import data_dir
 
     import duckdb
 

@@ -45,7 +45,7 @@ CASES = [
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_report_matches_sql(spark, query, sql, tables):
-    from conftest import data_dir
+    from compare import data_dir
 
     folder = f"{data_dir()}/{tables}"
     assert_same_rows(query(spark, folder), duck(folder), sql)
@@ -53,7 +53,7 @@ def test_report_matches_sql(spark, query, sql, tables):
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_csv_reader_agrees_with_inferred_types(spark, tables):
-    from conftest import data_dir
+    from compare import data_dir
 
     folder = f"{data_dir()}/{tables}"
     predicted = [tuple(r) for r in flights.flights_schema_inference(spark, folder).orderBy("position").collect()]
@@ -63,7 +63,7 @@ def test_csv_reader_agrees_with_inferred_types(spark, tables):
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_csv_sourced_reports_match_sql(spark, tables, tmp_path):
-    from conftest import data_dir
+    from compare import data_dir
 
     folder = f"{data_dir()}/{tables}"
     friends, rated, named = (str(tmp_path / n) for n in ("friends", "ratings", "titles"))
