@@ -19,12 +19,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     machine-local temporary folder. The SparkContext's checkpoint folder wins;
     otherwise ``spark.checkpoint.dir`` is read from the session and set on the
     context so ``DataFrame.checkpoint`` uses it too. Without
-    either, this raises an error.
+    either, a session on one machine (``local[n]``) gets a new temporary
+    folder, and a cluster raises an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and (sc.master == "local" or sc.master.startswith("local[")):
+            import tempfile
+
+            root = tempfile.mkdtemp(prefix="feedloom-checkpoints-")
         if not root:
             raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
         sc.setCheckpointDir(root)
