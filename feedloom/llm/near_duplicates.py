@@ -10,8 +10,9 @@
 3. In each band bucket every class is first compared with the smallest one.
    That joins large groups of copies with one link per member.
 4. What a bucket still holds apart is compared in blocks, all against all, but
-   never within a group that is already joined. Estimates filter the pairs, so
-   few leave a task.
+   never within a group that is already joined. Classes in such buckets get
+   signatures of many more minima. These estimate so closely that few pairs
+   leave a task, each from the first bucket that its classes share.
 5. Each pair that passes its estimate is confirmed on the full sets.
 
 Links only matter up to the groups they form, so pairs inside a joined group
@@ -20,7 +21,7 @@ need no comparison: no link between different groups is lost.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,9 @@ BANDS, ROWS = 32, 4
 BITS = 4
 #: Candidates estimated this far below the limit still go to the exact check: five standard deviations.
 MARGIN = 0.2
+#: Minima of the long signatures, which begin with those of the bands, and six standard deviations of their estimate.
+LONG = 1024
+LONG_MARGIN = 0.09
 #: Classes of one bucket that are compared in one go.
 BLOCK = 1024
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -91,20 +95,27 @@ def _functions(count: int, seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
     return rng.integers(0, 2**32, count, dtype="u4") | np.uint32(1), rng.integers(0, 2**32, count, dtype="u4")
 
 
-_FACTORS, _TERMS = (x[:, None] for x in _functions(BANDS * ROWS))
+_FACTORS, _TERMS = (x[:, None] for x in _functions(LONG))
 
 
-def minima(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of each hash function over a set, as 32-bit integers widened to 64."""
+def minima(shingles: np.ndarray, count: int = BANDS * ROWS) -> np.ndarray:
+    """The smallest value of each of the first hash functions over a set, as 32-bit integers widened to 64."""
     low = (shingles >> np.uint64(32)).astype("u4")
-    out = np.full(BANDS * ROWS, 2**32 - 1, dtype="u4")
-    for i in range(0, len(low), 512):  # in steps that stay in the processor's cache
-        values = _FACTORS * low[i : i + 512]
-        values += _TERMS
+    out = np.full(count, 2**32 - 1, dtype="u4")
+    step = 2**16 // count  # in steps that stay in the processor's cache
+    for i in range(0, len(low), step):
+        values = _FACTORS[:count] * low[i : i + step]
+        values += _TERMS[:count]
         np.minimum(out, values.min(axis=1), out=out)
     return out.astype("u8")
 
 
+def pack_low_bits(m: np.ndarray) -> bytes:
+    """The low bits of minima, two minima to a byte."""
+    low = (m & np.uint64(2**BITS - 1)).astype("u1")
+    return (low[::2] << BITS | low[1::2]).tobytes()
+
+
 def sketch(docs: DataFrame) -> DataFrame:
     """One row per document with words: set size, fingerprint (low, high), band keys and packed low bits."""
 
@@ -121,10 +132,8 @@ def sketch(docs: DataFrame) -> DataFrame:
                 keys = _mix(powers + np.uint64(1))
                 for r in range(ROWS):
                     keys = _mix(keys ^ m[r::ROWS])
-                nibbles = (m & np.uint64(15)).astype("u1")
-                bits = (nibbles[::2] << 4 | nibbles[1::2]).tobytes()
                 low, high = np.add.reduce(s), np.add.reduce(_mix(s ^ _PRIME))
-                rows.append((doc_id, len(s), low.view("i8"), high.view("i8"), keys.view("i8"), bits))
+                rows.append((doc_id, len(s), low.view("i8"), high.view("i8"), keys.view("i8"), pack_low_bits(m)))
             types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
             columns = list(zip(*rows, strict=True)) if rows else [[]] * 6
             names = ["doc_id", "n_shingles", "low", "high", "bands", "bits"]
@@ -133,12 +142,31 @@ def sketch(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(work, _SKETCH)
 
 
+def long_signatures(texts: DataFrame) -> DataFrame:
+    """Packed low bits of the long signature of each text (doc_id, text)."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingle = Shingler()
+        for b in batches:
+            bits = [pack_low_bits(minima(shingle(text.as_py()), LONG)) for text in b["text"]]
+            yield pa.RecordBatch.from_pydict({"a": b["doc_id"], "bits": pa.array(bits, pa.binary())})
+
+    return texts.select("doc_id", "text").mapInArrow(work, "a long, bits binary")
+
+
+def signature_words(packed: Iterable[bytes], count: int) -> np.ndarray:
+    """Packed signatures as rows of 64-bit integers."""
+    return np.frombuffer(b"".join(packed), "u8").reshape(count, -1)
+
+
 def estimates(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Estimated similarity of packed signatures (last axis: bytes of two groups each), corrected for chance."""
+    """Estimated similarity of packed signatures (last axis: 64-bit integers of 16 minima each), corrected for chance."""
     x = a ^ b
-    equal = ((x & 15) == 0).sum(axis=-1, dtype="i4") + ((x & 240) == 0).sum(axis=-1, dtype="i4")
-    chance = 2.0**-BITS
-    return (equal / (BANDS * ROWS) - chance) / (1 - chance)
+    x |= x >> np.uint64(1)
+    x |= x >> np.uint64(2)
+    x &= np.uint64(0x1111111111111111)  # one bit for each minimum that differs
+    different = np.bitwise_count(x).sum(axis=-1, dtype="i4")
+    return 1 - different / (x.shape[-1] * 64 // BITS) / (1 - 2.0**-BITS)
 
 
 def _keep_likely(limit: float):
@@ -146,8 +174,10 @@ def _keep_likely(limit: float):
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            sides = [np.frombuffer(b"".join(b[c].to_pylist()), "u1").reshape(b.num_rows, -1) for c in ("a_bits", "b_bits")]
-            keep = pa.array(estimates(*sides) >= limit - MARGIN if b.num_rows else np.empty(0, bool))
+            if not b.num_rows:
+                continue
+            sides = [signature_words(b[c].to_pylist(), b.num_rows) for c in ("a_bits", "b_bits")]
+            keep = pa.array(estimates(*sides) >= limit - MARGIN)
             yield b.select(["a", "b"]).filter(keep)
 
     return work
@@ -156,68 +186,81 @@ def _keep_likely(limit: float):
 def _compare_blocks(limit: float, nearest: bool):
     """Likely pairs of classes of different groups, from rows that each hold one cell: two blocks of a bucket, or one.
 
-    With ``nearest``, only the likeliest partner of each stranger.
+    With ``nearest``, only the likeliest partner of each stranger; otherwise
+    every pair, from the first bucket that its classes share.
     """
+    short = BANDS * ROWS * BITS // 64
 
-    def cell(with_main: bool, one: int, two: int, ids, group, stranger, block, bits) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def cell(key: tuple, ids, group, stranger, block, bits, bands) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        band, with_main, one, two = key
         first = np.flatnonzero(stranger & (block == one))
         second = np.flatnonzero(~stranger if with_main else stranger & (block == two))
-        step = max(1, 2**16 // max(1, len(second)))
+        step = max(1, 2**15 // max(1, len(second)))
         for lo in range(0, len(first), step):
             i = first[lo : lo + step]
-            value = np.where(group[i][:, None] != group[second], estimates(bits[i][:, None], bits[second]), -1.0)
-            if nearest and len(second):
-                at = value.argmax(axis=1)
-                rows = np.flatnonzero(value[np.arange(len(i)), at] >= limit - MARGIN)
-                yield ids[i[rows]], ids[second[at[rows]]]
+            likely = estimates(bits[i, None, :short], bits[second, :short]) >= limit - MARGIN
+            likely &= group[i][:, None] != group[second]
+            rows, columns = np.nonzero(likely)
+            x, y = i[rows], second[columns]
+            value = estimates(bits[x], bits[y])
+            keep = value >= limit - LONG_MARGIN
+            if nearest:
+                x, y, value = x[keep], y[keep], value[keep]
+                order = np.lexsort((-value, x))
+                keep = order[np.unique(x[order], return_index=True)[1]]
             else:
-                rows, columns = np.nonzero(value >= limit - MARGIN)
-                yield ids[i[rows]], ids[second[columns]]
+                x, y = x[keep], y[keep]
+                keep = bands[x, (bands[x] == bands[y]).argmax(axis=1)] == band
+            yield ids[x[keep]], ids[y[keep]]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            lists = b["rows"]
-            ends, flat = lists.offsets.to_numpy(), lists.values
-            start = int(ends[0]) if len(ends) else 0
-            ids, group, stranger, block = (flat.field(c).to_numpy(zero_copy_only=False) for c in ("a", "group", "stranger", "block"))
-            bits = np.frombuffer(b"".join(flat.field("bits").to_pylist()), "u1").reshape(len(ids), -1)
-            keys = zip(*(b[c].to_pylist() for c in ("with_main", "one", "two")), strict=True)
-            found = [
-                pair
-                for key, lo, hi in zip(keys, ends[:-1] - start, ends[1:] - start, strict=True)
-                for pair in cell(*key, *(x[lo:hi] for x in (ids, group, stranger, block, bits)))
-            ]
+            keys = zip(*(b[c].to_pylist() for c in ("band", "with_main", "one", "two")), strict=True)
+            found = []
+            for key, rows in zip(keys, b["rows"], strict=True):
+                flat = rows.values
+                plain = [flat.field(c).to_numpy(zero_copy_only=False) for c in ("a", "group", "stranger", "block")]
+                bits = signature_words(flat.field("bits").to_pylist(), len(flat))
+                bands = flat.field("bands").flatten().to_numpy().reshape(len(flat), -1)
+                found += cell(key, *plain, bits, bands)
             x, y = (np.concatenate([p[k] for p in found]) if found else np.empty(0, "i8") for k in (0, 1))
             yield pa.RecordBatch.from_pydict({"a": np.minimum(x, y), "b": np.maximum(x, y)})
 
     return work
 
 
-def _apart(shared: DataFrame, joined: DataFrame, bits: DataFrame, limit: float, nearest: bool) -> DataFrame:
-    """Likely pairs of classes that share a bucket but no group.
+def _mixed_buckets(shared: DataFrame, joined: DataFrame) -> DataFrame:
+    """Classes (band, a, group, stranger) of the buckets that hold more than one group.
 
     In each bucket the group of its smallest class is the main one; the rest
-    are strangers. Strangers meet each other and the main group, block by
-    block. A bucket that is nearly one group so costs little more than its size.
+    are strangers.
     """
     grouped = shared.join(joined.withColumnRenamed("node", "a"), "a", "left")
     grouped = store(grouped.select("band", "a", F.coalesce("group", "a").alias("group")), "grouped")
     mains = grouped.groupBy("band").agg(F.min_by("group", "a").alias("main"), F.min("group").alias("least"), F.max("group").alias("most"))
     mains = store(mains.where("least < most").select("band", "main"), "mains")
     mixed = grouped.join(mains, "band").select("band", "a", "group", (F.col("group") != F.col("main")).alias("stranger"))
-    mixed = store(mixed, "mixed")
+    return store(mixed, "mixed")
+
+
+def _apart(mixed: DataFrame, signatures: DataFrame, limit: float, nearest: bool) -> DataFrame:
+    """Likely pairs of classes that share a bucket but no group.
+
+    Strangers meet each other and the main group, block by block. A bucket
+    that is nearly one group so costs little more than its size.
+    """
     sizes = [F.ceil(F.count_if(c) / BLOCK).cast("int") for c in (F.col("stranger"), ~F.col("stranger"))]
     blocks = store(mixed.groupBy("band").agg(sizes[0].alias("strange"), sizes[1].alias("own")), "blocks")
-    rows = mixed.join(blocks, "band").join(bits.withColumnRenamed("doc_id", "a"), "a")
+    rows = mixed.join(blocks, "band").join(signatures, "a")
     rows = rows.withColumn("block", F.pmod(F.xxhash64("a"), F.when(F.col("stranger"), F.col("strange")).otherwise(F.col("own"))).cast("int"))
     cells = F.expr("""
         CASE WHEN stranger THEN
             transform(sequence(0, strange - 1), i -> struct(false AS with_main, least(i, block) AS one, greatest(i, block) AS two))
             || transform(sequence(0, own - 1), i -> struct(true AS with_main, block AS one, i AS two))
         ELSE transform(sequence(0, strange - 1), i -> struct(true AS with_main, i AS one, block AS two)) END""")
-    meets = rows.select("band", F.struct("a", "group", "stranger", "block", "bits").alias("row"), F.explode(cells).alias("cell"))
+    meets = rows.select("band", F.struct("a", "group", "stranger", "block", "bits", "bands").alias("row"), F.explode(cells).alias("cell"))
     # A cell holds two blocks at most.
-    packed = meets.groupBy("band", "cell").agg(F.collect_list("row").alias("rows")).select("cell.*", "rows")
+    packed = meets.groupBy("band", "cell").agg(F.collect_list("row").alias("rows")).select("band", "cell.*", "rows")
     return packed.mapInArrow(_compare_blocks(limit, nearest), "a long, b long").distinct()
 
 
@@ -313,8 +356,13 @@ def near_duplicates(docs: DataFrame, percent: int = 75, doc_id: str = "doc_id",
     groups = components(_links(tried, texts, percent))
 
     # First each stranger's likeliest partner: that joins most of what belongs together. Then all pairs that are still apart.
+    # Groups only grow, so the second pass meets no class that the first did not.
+    mixed = _mixed_buckets(shared, groups)
+    long = long_signatures(texts.join(mixed.select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_semi"))
+    long = store(long.join(single.select(F.col("doc_id").alias("a"), "bands"), "a"), "long")
     for nearest in (True, False):
-        pairs = store(_apart(shared, groups, bits, limit, nearest).join(tried, ["a", "b"], "left_anti"), "pairs")
+        mixed = mixed if nearest else _mixed_buckets(shared, groups)
+        pairs = store(_apart(mixed, long, limit, nearest).join(tried, ["a", "b"], "left_anti"), "pairs")
         links = groups.select(F.col("node").alias("a"), F.col("group").alias("b")).union(_links(pairs, texts, percent))
         groups, tried = components(links), tried.union(pairs)
 
