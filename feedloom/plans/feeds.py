@@ -21,6 +21,7 @@ from feedloom.sources.json_schema import (
     infer_object_schema,
     infer_object_schemas,
     json_object_flag,
+    repeated_keys,
     with_corrupt_field,
 )
 
@@ -36,8 +37,10 @@ def _is_doc(df_col: str = "body") -> Column:
     return json_object_flag(F.col(df_col))
 
 
-def _variant(col: str = "body") -> Column:
-    return F.expr(f"try_parse_json(`{col}`)")
+def _documents(lines: DataFrame, *keep: str) -> DataFrame:
+    """The lines that hold a JSON object, parsed as variant ``v``, with the columns to keep."""
+    with repeated_keys(lines.sparkSession):
+        return lines.where(_is_doc()).select(*keep, F.expr("try_parse_json(body)").alias("v"))
 
 
 # ---------------------------------------------------------------- flattening
@@ -212,8 +215,7 @@ def account_feed_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Only documents whose ``account`` is a JSON string count.
     """
-    v = _variant()
-    df = feed_lines(spark, tables_dir).where(_is_doc()).select("feed", "batch_day", v.alias("v"))
+    df = _documents(feed_lines(spark, tables_dir), "feed", "batch_day")
     account = F.expr("try_variant_get(v, '$.account', 'string')")
     kind = F.expr("schema_of_variant(variant_get(v, '$.account'))")
     return (
@@ -230,8 +232,7 @@ def account_feed_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct accounts per feed (HyperLogLog++, about 1% relative error)."""
-    v = _variant()
-    df = feed_lines(spark, tables_dir).where(_is_doc()).select("feed", v.alias("v"))
+    df = _documents(feed_lines(spark, tables_dir), "feed")
     kind = F.expr("schema_of_variant(variant_get(v, '$.account'))")
     account = F.expr("try_variant_get(v, '$.account', 'string')")
     return (
@@ -316,7 +317,7 @@ def policy_coverage_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def renewal_offer_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Renewals per (month, outcome) where the offer may be an object, a string or null."""
-    df = feed_lines(spark, tables_dir, "renewal").where(_is_doc()).select(_variant().alias("v"))
+    df = _documents(feed_lines(spark, tables_dir, "renewal"))
     kind = F.expr("schema_of_variant(variant_get(v, '$.offer'))")
     text = F.expr("try_variant_get(v, '$.offer', 'string')")
     outcome = (

@@ -14,9 +14,11 @@ mapped to the types Spark's JSON reader would infer:
 
 from __future__ import annotations
 
+import contextlib
 import functools
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,24 +112,31 @@ def json_object_flag(body: Column) -> Column:
     return F.coalesce(F.json_object_keys(body).isNotNull() & alone & closed, F.lit(False))
 
 
+@contextlib.contextmanager
+def repeated_keys(spark: SparkSession) -> Iterator[None]:
+    """Variant parsing planned inside accepts objects that repeat a key (the last value counts), as ``from_json`` does."""
+    name = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def infer_object_schema(df: DataFrame, body: str) -> T.StructType:
     """Schema of all JSON-object documents in column ``body`` (one aggregate job)."""
-    row = (
-        df.where(json_object_flag(F.col(body)))
-        .agg(F.expr(f"schema_of_variant_agg(try_parse_json(`{body}`))").alias("t"))
-        .first()
-    )
+    with repeated_keys(df.sparkSession):
+        docs = df.where(json_object_flag(F.col(body)))
+        row = docs.agg(F.expr(f"schema_of_variant_agg(try_parse_json(`{body}`))").alias("t")).first()
     return variant_type_to_struct(row["t"] if row else None)
 
 
 def infer_object_schemas(df: DataFrame, body: str, by: str) -> dict:
     """Schema per value of column ``by`` (one aggregate job; one small row per group)."""
-    rows = (
-        df.where(json_object_flag(F.col(body)))
-        .groupBy(by)
-        .agg(F.expr(f"schema_of_variant_agg(try_parse_json(`{body}`))").alias("t"))
-        .collect()
-    )
+    with repeated_keys(df.sparkSession):
+        docs = df.where(json_object_flag(F.col(body))).groupBy(by)
+        rows = docs.agg(F.expr(f"schema_of_variant_agg(try_parse_json(`{body}`))").alias("t")).collect()
     return {r[by]: variant_type_to_struct(r["t"]) for r in rows}
 
 

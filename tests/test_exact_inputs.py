@@ -19,6 +19,13 @@ def test_text_after_an_object_makes_a_line_corrupt(spark):
     assert sorted(r.a for r in rows if r.a is not None) == [1, 2]
 
 
+def test_repeated_keys_lose_no_other_key(spark):
+    lines = spark.createDataFrame([('{"k":1,"k":2,"z":5}',), ('{"k":3}',)], "body string")
+    rows = parse_json_column(lines, "body").collect()
+    assert sorted((r.k, r.z) for r in rows if r[CORRUPT] is None) == [(2, 5), (3, None)]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
 def test_null_elements_are_records(spark):
     files = spark.createDataFrame([('[null,{"a":1}]',), ("[]",), ('{"a":2}',)], "content string")
     rows = parse_json_column(explode_documents(files, "content"), "record").collect()
