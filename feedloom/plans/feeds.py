@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 
 from feedloom.functions.text import is_blank, strip_chars
 from feedloom.operators.flatten import fanout, flat_names, flatten
-from feedloom.operators.merge import latest_by_key
 from feedloom.session import read_table, scratch_dir
 from feedloom.sources.json_docs import explode_documents, parse_json_column
 from feedloom.sources.json_schema import (
@@ -346,64 +345,6 @@ def party_identifier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- current state
-
-
-POLICY_STATE_SCHEMA = (
-    "policyNo string, account string, version bigint, status string, premium double, coverages array<string>"
-)
-
-
-def policy_versions(lines: DataFrame) -> DataFrame:
-    """Top-level fields of each policy document that names a policy number."""
-    doc = F.from_json(F.col("body"), POLICY_STATE_SCHEMA)
-    df = lines.where(_is_doc()).select(
-        "batch_day", "received_at", "source_file", "line_no", doc.alias("d")
-    )
-    return df.where(F.col("d.policyNo").isNotNull()).select(
-        F.col("d.policyNo").alias("policyNo"),
-        "batch_day",
-        "received_at",
-        "source_file",
-        "line_no",
-        F.col("d.account").alias("account"),
-        F.col("d.version").alias("version"),
-        F.col("d.status").alias("status"),
-        F.col("d.premium").alias("premium"),
-        F.coalesce(F.size(F.col("d.coverages")), F.lit(0)).cast("int").alias("coverage_count"),
-    )
-
-
-POLICY_ORDER = ["batch_day", "received_at", "source_file", "line_no"]
-POLICY_PAYLOAD = ["batch_day", "received_at", "source_file", "line_no", "account", "version", "status", "premium", "coverage_count"]
-
-
-def merge_policy_state(current: DataFrame | None, day_lines: DataFrame) -> DataFrame:
-    """Upsert one delivery (any set of lines) into the current policy table.
-
-    The current table keeps the ordering columns, so later merges can tell
-    which version supersedes which.
-    """
-    updates = policy_versions(day_lines)
-    union = updates if current is None else current.unionByName(updates)
-    order = [F.col(c) for c in POLICY_ORDER]
-    return latest_by_key(union, ["policyNo"], order, POLICY_PAYLOAD)
-
-
-def policy_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest version of every policy number across all deliveries.
-
-    The current table is written once and read back; ``merge_policy_state``
-    gives the same table when applied day by day.
-    """
-    state = merge_policy_state(None, feed_lines(spark, tables_dir, "policy"))
-    out = scratch_dir(spark, "policy_state")
-    state.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).select(
-        "policyNo", "batch_day", "account", "version", "status", "premium", "coverage_count"
-    )
-
-
 # ---------------------------------------------------------------- whole-file exports
 
 

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.text import decimal_text
-from feedloom.operators.merge import upsert
 from feedloom.operators.ranking import with_position
 from feedloom.session import checkpoint_root, read_table, scratch_dir
+from feedloom.sinks.keyed_batches import KeyedBatches
 
 
 def ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,25 +121,29 @@ def approx_movie_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-RATING_KEY = ["user_id", "movie_id"]
-RATING_PAYLOAD = ["rated_at", "rating"]
+LATEST_RATINGS = {
+    "user_id": "bigint",
+    "movie_id": "bigint",
+    "rating": "string",
+    "rated_at": "timestamp_ntz",
+}
 
 
-def merge_latest_ratings(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of ratings into the current (user, movie) table.
+def latest_ratings_table(path: str) -> KeyedBatches:
+    """The stored table of each user's latest rating of each movie; of equal times the greatest text, NULL lowest."""
+    return KeyedBatches(path, LATEST_RATINGS, ["user_id", "movie_id"], ["rated_at", "rating"])
 
-    The latest ``rated_at`` wins; among equal times the greatest rating text,
-    NULL lowest. Batches may arrive in any grouping and order.
-    """
-    return upsert(current, batch, RATING_KEY, [F.col("rated_at"), F.col("rating")], RATING_PAYLOAD)
+
+def merge_ratings(rows: DataFrame, table: KeyedBatches) -> None:
+    """Merge the ratings of one or more whole months, each month as a batch of its own."""
+    table.merge(rows, F.coalesce(F.date_format("rated_at", "yyyyMM"), F.lit("0")))
 
 
 def latest_user_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current table of each user's latest rating of each movie, written and read back."""
-    state = merge_latest_ratings(None, ratings(spark, tables_dir))
-    out = scratch_dir(spark, "latest_ratings")
-    state.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).select("user_id", "movie_id", "rating", "rated_at")
+    """Each user's latest rating of each movie, from a stored table into which each month is merged."""
+    table = latest_ratings_table(scratch_dir(spark, "latest_ratings"))
+    merge_ratings(ratings(spark, tables_dir), table)
+    return table.read(spark)
 
 
 # ---------------------------------------------------------------- prediction
@@ -158,8 +162,7 @@ def fit_biases(train: DataFrame, reg_movie: float = 5.0, reg_user: float = 10.0,
     user_b = train.select("user_id").distinct().withColumn("bu", F.lit(0.0))
     movie_b = None
     for _ in range(rounds):
-        # Biases are joined back with a measured broadcast, so a movie or user holding a
-        # large share of the ratings never lands in one shuffle partition.
+        # Spark broadcasts the biases where they are small and splits popular movies where they are not.
         with_u = train.join(user_b, "user_id", "left")
         movie_b = with_u.groupBy("movie_id").agg(
             (F.sum(F.col("r") - F.lit(mu) - F.coalesce("bu", F.lit(0.0))) / (F.count("*") + F.lit(reg_movie))).alias("bm")
@@ -203,6 +206,35 @@ def rating_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predict(test.select("user_id", "movie_id"), mu, movie_b, user_b)
 
 
+# ---------------------------------------------------------------- recommendation
+
+
+def recommend(rated: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best movies of ``movies`` that each user has not rated: user_id, rank from 1, movie_id.
+
+    Movies are placed once, by how far their ratings lie above what their
+    raters usually give. A user who rated n movies finds k new ones among the
+    first n + k places, so users and movies are never paired beyond that.
+    Users need one usable rating; with fewer than ``k`` movies left, all are
+    returned.
+    """
+    values = rated.select("user_id", "movie_id", usable_rating().alias("r"))
+    _, movie_b, _ = fit_biases(values.where("r is not null"))
+    scored = movies.select("movie_id").distinct().join(movie_b, "movie_id", "left")
+    placed = with_position(scored, [F.coalesce("bm", F.lit(0.0)).desc(), F.col("movie_id").asc()], "place").select("movie_id", "place")
+    users = values.join(placed, "movie_id", "left").groupBy("user_id").agg(F.count("r").alias("usable"), F.collect_set("place").alias("seen"))
+    first = F.sequence(F.lit(1).cast("long"), F.size("seen") + F.lit(k).cast("long"))
+    fresh = F.slice(F.array_except(first, "seen"), 1, k)
+    chosen = users.where("usable > 0").select("user_id", F.posexplode(fresh).alias("rank", "place"))
+    return chosen.join(placed, "place").select("user_id", (F.col("rank") + 1).alias("rank"), "movie_id")
+
+
+def movie_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten unrated movies for every user, learned from the ratings before the split instant."""
+    past = ratings(spark, tables_dir).where(F.col("rated_at") < F.lit(SPLIT_AT).cast("timestamp_ntz"))
+    return recommend(past, titles(spark, tables_dir))
+
+
 # Reference SQL (DuckDB dialect) stating what each report returns. A usable rating is
 # decimal-number text surrounded by nothing but white space.
 

@@ -163,28 +163,6 @@ def test_party_identifier_counts(spark, tables):
     assert_same(got(feeds.party_identifier_counts(spark, tables), 1), expected)
 
 
-def test_policy_current_state(spark, tables):
-    best = {}
-    for row, doc in objects(tables, "policy"):
-        no = doc.get("policyNo")
-        if no is None:
-            continue
-        no = no if isinstance(no, str) else json.dumps(no)
-        order = (row[1], row[5] is not None, row[5] or 0, row[2], row[3])
-        if no not in best or order > best[no][0]:
-            covs = doc.get("coverages")
-            premium = _num(doc.get("premium"))
-            version = doc.get("version") if isinstance(doc.get("version"), int) else None
-            status = doc.get("status") if isinstance(doc.get("status"), str) else doc.get("status")
-            account = doc.get("account")
-            best[no] = (order, (row[1], account, version, status, premium, len(covs) if isinstance(covs, list) else 0))
-    expected = {(k,): v for k, (_, v) in best.items()}
-    actual = got(feeds.policy_current_state(spark, tables), 1)
-    assert set(actual) == set(expected)
-    bad = {k: (actual[k], expected[k]) for k in expected if actual[k][0] != expected[k][0] or actual[k][-1] != expected[k][-1]}
-    assert not bad, list(bad.items())[:5]
-
-
 def test_fanout_distribution(spark, tables):
     expected = collections.Counter((r[0], line_rows(r[4])) for r in lines(tables))
     actual = {(r.feed, r.fanout): r.lines for r in feeds.flatten_fanout_distribution(spark, tables).collect()}

@@ -1,13 +1,16 @@
-"""Rating prediction quality and the laws of the keyed merges."""
+"""Rating prediction quality recommendations, and merging ratings by month."""
 
 from __future__ import annotations
 
+import collections
 import math
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
-from feedloom.plans import feeds, ratings
+from compare import assert_same_rows, data_dir, duck
+from feedloom.plans import ratings
 
 USABLE = r"TRY_CAST(regexp_extract(rating, '^[ \t\n\v\f\r]*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))[ \t\n\v\f\r]*$', 1) AS DOUBLE)"
 
@@ -29,23 +32,35 @@ def test_prediction_beats_movie_mean(spark, sf001):
     assert rmse <= base
 
 
-def test_policy_merge_day_by_day_equals_one_run(spark, sf001):
-    lines = feeds.feed_lines(spark, sf001, "policy")
-    once = feeds.merge_policy_state(None, lines)
-    days = sorted(r.batch_day for r in lines.select("batch_day").distinct().collect())
-    cuts = [days[0], days[len(days) // 3], days[2 * len(days) // 3], "99999999"]
-    current = None
-    for lo, hi in zip(cuts, cuts[1:]):
-        chunk = lines.where((F.col("batch_day") >= lo) & (F.col("batch_day") < hi))
-        current = feeds.merge_policy_state(current, chunk).checkpoint(eager=True)
-    assert once.exceptAll(current).count() == 0 and current.exceptAll(once).count() == 0
+def test_ratings_merged_month_by_month(spark, sf001, scratch):
+    rows = ratings.ratings(spark, sf001)
+    table = ratings.latest_ratings_table(f"{scratch}/ratings")
+    for part in (1, 0, 1):  # odd months, even months, odd months again
+        ratings.merge_ratings(rows.where(F.month("rated_at") % 2 == part), table)
+    assert_same_rows(table.read(spark), duck(sf001), ratings.LATEST_USER_RATINGS_SQL)
 
 
-def test_latest_ratings_any_batches(spark, sf001):
-    rows = ratings.ratings(spark, sf001)
-    once = ratings.merge_latest_ratings(None, rows)
-    current = None
-    for k in range(3):
-        batch = rows.where(F.pmod(F.xxhash64("user_id", "rated_at"), F.lit(3)) == k)
-        current = ratings.merge_latest_ratings(current, batch).checkpoint(eager=True)
-    assert once.exceptAll(current).count() == 0 and current.exceptAll(once).count() == 0
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_recommended_movies_are_new_and_better_than_most(spark, folder):
+    tables = f"{data_dir()}/{folder}"
+    rows = ratings.movie_recommendations(spark, tables).collect()
+    con = duck(tables)
+    movies = {m for (m,) in con.sql("SELECT movie_id FROM titles").fetchall()}
+    seen = collections.defaultdict(set)
+    users = set()
+    for user, movie, value in con.sql(f"SELECT user_id, movie_id, {USABLE} FROM ratings WHERE rated_at < TIMESTAMP '2024-12-01'").fetchall():
+        seen[user].add(movie)
+        if value is not None:
+            users.add(user)
+    by_user = collections.defaultdict(list)
+    for r in sorted(rows):
+        by_user[r.user_id].append((r["rank"], r.movie_id))
+    assert set(by_user) == users
+    for user, ranked in by_user.items():
+        new = movies - seen[user]
+        assert [rank for rank, _ in ranked] == list(range(1, min(10, len(new)) + 1))
+        assert len({m for _, m in ranked} & new) == len(ranked)
+    truth = dict(con.sql(f"SELECT movie_id, avg({USABLE}) FROM ratings WHERE rated_at >= TIMESTAMP '2024-12-01' GROUP BY ALL HAVING count({USABLE}) > 0").fetchall())
+    chosen = [truth[r.movie_id] for r in rows if r.movie_id in truth]
+    usual = [t for m, t in truth.items() if m in movies]
+    assert sum(chosen) / len(chosen) >= sum(usual) / len(usual) + 0.2
