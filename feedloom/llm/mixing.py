@@ -144,9 +144,9 @@ def token_lengths(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Store doc_id, lang, source and the number of tokens of each document's text (0 for null) and read them back."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary).encode_text
+        count_text = encoder(vocabulary).count_text
         for b in batches:
-            sizes = pa.array([len(encode(t.as_py())) // 4 for t in b["text"]], pa.int64())
+            sizes = pa.array([count_text(t.as_py()) for t in b["text"]], pa.int64())
             yield pa.RecordBatch.from_arrays([b["doc_id"], b["lang"], b["source"], sizes], names=["doc_id", "lang", "source", "n_tokens"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang", "source", "text")

@@ -39,6 +39,17 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(other)}
 
 
+def _pieces(text: str) -> tuple[str, list[str]]:
+    """What a text starts with, which may be nothing, and the pieces that follow a space each, without it."""
+    if not _LOOSE_SPACE.search(text):
+        first, *rest = text.split(" ")
+        return first, rest
+    first, *rest = _BEFORE_WORD.split(text)
+    if first[:1] == " ":
+        first, rest = "", [first, *rest]
+    return first, [p[1:] for p in rest]
+
+
 class _SplitIds(dict):
     """Ids of the vocabulary's own splits (words, numbers, runs of signs or of white space), merged on their first use."""
 
@@ -65,18 +76,41 @@ class _PieceIds(dict):
         super().__init__()
         self._splits, self._before, self._remember = splits, before, remember
 
+    def sign_count(self, sign: str) -> int:
+        return len(self._splits[sign]) // 4
+
+    def ids(self, piece: str) -> bytes:
+        splits, text = self._splits, self._before + piece
+        return splits.merged(text) if piece.isalpha() else b"".join([splits[s] for s in SPLITS.findall(text)])
+
     def __missing__(self, piece: str) -> bytes:
         word = piece[:-1]
         if piece[-1:] in MARKS and word.isalpha():
             return self[word] + self._splits[piece[-1]]
-        splits, text = self._splits, self._before + piece
-        ids = splits.merged(text) if piece.isalpha() else b"".join([splits[s] for s in SPLITS.findall(text)])
+        ids = self.ids(piece)
         if len(self) >= self._remember:
             self.clear()
         self[piece] = ids
         return ids
 
 
+class _PieceCounts(dict):
+    """How many ids each piece of a ``_PieceIds`` has. Small numbers take far less memory than the ids."""
+
+    def __init__(self, pieces: _PieceIds, remember: int):
+        super().__init__()
+        self._pieces, self._remember = pieces, remember
+
+    def __missing__(self, piece: str) -> int:
+        word = piece[:-1]
+        if piece[-1:] in MARKS and word.isalpha():
+            return self[word] + self._pieces.sign_count(piece[-1])
+        if len(self) >= self._remember:
+            self.clear()
+        count = self[piece] = len(self._pieces.ids(piece)) // 4
+        return count
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, remembering up to ``remember`` pieces."""
 
@@ -89,6 +123,7 @@ class TextEncoder:
         splits = _SplitIds(self._tokenizer.model, remember)
         self._first = _PieceIds(splits, "", remember)
         self._spaced = _PieceIds(splits, " ", remember)
+        self._counts = _PieceCounts(self._first, remember), _PieceCounts(self._spaced, remember)
 
     def encode_whole(self, text: str) -> bytes:
         """The ids of a text, encoded in one call."""
@@ -100,15 +135,19 @@ class TextEncoder:
             return b""
         if any(s in text for s in self._special):
             return self.encode_whole(text)
-        if _LOOSE_SPACE.search(text):
-            first, *rest = _BEFORE_WORD.split(text)
-            if first[:1] == " ":
-                first, rest = "", [first, *rest]
-            rest = [p[1:] for p in rest]
-        else:
-            first, *rest = text.split(" ")
+        first, rest = _pieces(text)
         return (self._first[first] if first else b"") + b"".join(map(self._spaced.__getitem__, rest))
 
+    def count_text(self, text: str | None) -> int:
+        """The number of ids that ``encode_text`` returns, without building them."""
+        if not text:
+            return 0
+        if any(s in text for s in self._special):
+            return len(self.encode_whole(text)) // 4
+        first, rest = _pieces(text)
+        at_start, spaced = self._counts
+        return (at_start[first] if first else 0) + sum(map(spaced.__getitem__, rest))
+
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> TextEncoder:

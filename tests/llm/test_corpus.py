@@ -34,6 +34,13 @@ def whole_ids(text: str | None, end: int) -> bytes:
     return (encoder(vocabulary_path()).encode_whole(text) if text else b"") + end.to_bytes(4, "little")
 
 
+def test_counts_equal_the_ids_of_whole_texts():
+    encode = encoder(vocabulary_path())
+    for text in [*TEXTS, "one, two! three?", "stop.\nGo on", "it's 5 o'clock.", ". , a", "x." * 9]:
+        assert encode.count_text(text) == len(whole_ids(text, 0)) // 4 - 1
+        assert encode.encode_text(text) == whole_ids(text, 0)[:-4]
+
+
 def test_token_files_round_trip(spark, docs, tmp_path):
     files = token_files.write_token_files(docs, str(tmp_path / "t"), vocabulary_path())
     got = sorted((r.start, r.doc_id, r.n_tokens, r.ids_crc32) for r in token_files.read_token_files(files).collect())
