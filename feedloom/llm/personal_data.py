@@ -1,9 +1,11 @@
 """Personal data in texts: strict patterns, and boosted trees over looser candidates.
 
 Strict patterns with checks (number ranges, digit counts, check digits) find
-e-mail and IP addresses, card and phone numbers. A looser generator proposes
-every run that looks like a number somebody wrote down, overlapping the strict
-ones. Each candidate is described by its format and what stands around it.
+e-mail and IP addresses, card and phone numbers. Where numbers stand side by
+side a strict match can take them for one and fail, so single cards, phones and
+addresses are also sought at every place in such runs, under the same checks.
+A looser generator proposes every run that looks like a number somebody wrote
+down, overlapping the strict ones. Each candidate is described by its format and what stands around it.
 Boosted trees learn from the candidates that the strict checks decide which
 descriptions belong to personal data; a limit set for precision then selects
 further spans. Descriptions are coarse, so all candidates of a corpus come
@@ -13,6 +15,8 @@ Everything is built from DataFrame and SQL functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +30,16 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+#: Single numbers inside longer runs. The first group is the number; only one character is consumed, so matches may overlap.
+SINGLES = [
+    ("ip", r"(?<![0-9])(?=([0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9])))[0-9]"),
+    ("card", r"(?<![0-9])(?=([0-9]{14,19}(?![0-9])))[0-9]"),
+    ("card", r"(?<![0-9])(?=([0-9]{4}(?:[\x20-][0-9]{4}){3}(?![0-9])))[0-9]"),
+    ("card", r"(?<![0-9])(?=([0-9]{4}(?:[\x20-][0-9]{4}){3}[\x20-][0-9]{3}(?![0-9])))[0-9]"),
+    ("card", r"(?<![0-9])(?=([0-9]{4}[\x20-][0-9]{6}[\x20-][0-9]{4,5}(?![0-9])))[0-9]"),
+    # The shortest row of whole digit groups with enough digits: what follows is another number.
+    ("phone", r"(?=(\+[0-9](?:[\x20().-]{0,3}[0-9]){9,14}?(?![0-9])))\+"),
+]
 #: Anything that may be a written number: digits with usual separators, seven characters or more.
 CANDIDATE = r"\+?[0-9][0-9\x20()./-]{5,}[0-9]"
 KINDS = tuple(PATTERNS)
@@ -38,11 +52,14 @@ def matches(text: str, pattern: str) -> Column:
     return F.regexp_extract_all(F.col(text), F.lit(pattern), F.lit(0))
 
 
-def spans(text: str, found: str, pattern: str, kind: str) -> Column:
-    """Places of the matches in column ``found``, in code points, as (start, end, kind, value)."""
+def spans(text: str, found: str | Column, pattern: str, kind: str, consumed: int | None = None) -> Column:
+    """Places of the matches in ``found``, in code points, as (start, end, kind, value).
+
+    ``consumed``: characters that each match takes up, where that is not its whole value.
+    """
     # What lies between the matches gives their places. SQL strings take a backslash as an escape, so the pattern is a literal column.
     between = F.split(F.col(text), F.lit(pattern), F.lit(-1))
-    steps = F.zip_with(F.col(found), F.slice(between, 1, F.size(found)), lambda m, gap: F.struct(F.length(gap).alias("gap"), m.alias("value")))
+    steps = F.zip_with(found, F.slice(between, 1, F.size(found)), lambda m, gap: F.struct(F.length(gap).alias("gap"), m.alias("value")))
     kinds = "array<struct<start:int,end:int,kind:string,value:string>>"
     start = F.struct(F.lit(0).alias("at"), F.array().cast(kinds).alias("out"))
 
@@ -50,7 +67,7 @@ def spans(text: str, found: str, pattern: str, kind: str) -> Column:
         first = state["at"] + step["gap"]
         last = first + F.length(step["value"])
         row = F.struct(first.alias("start"), last.alias("end"), F.lit(kind).alias("kind"), step["value"].alias("value"))
-        return F.struct(last.alias("at"), F.concat(state["out"], F.array(row)).alias("out"))
+        return F.struct((last if consumed is None else first + consumed).alias("at"), F.concat(state["out"], F.array(row)).alias("out"))
 
     placed = F.aggregate(steps, start, add, lambda state: state["out"])
     return F.when(F.size(found) > 0, placed).otherwise(F.array().cast(kinds))
@@ -81,6 +98,12 @@ def strict_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     return found.select(*kept, F.concat(*placed).alias("__base"))
 
 
+def single_spans(text: str, base: str) -> Column:
+    """Single numbers that pass the check of their kind and that no span of ``base`` covers."""
+    found = [passing(k, spans(text, F.regexp_extract_all(F.col(text), F.lit(p), F.lit(1)), p, k, consumed=1)) for k, p in SINGLES]
+    return F.filter(F.concat(*found), lambda s: ~F.exists(base, lambda b: (b["start"] <= s["start"]) & (s["end"] <= b["end"])))
+
+
 def candidates(text: str = "text") -> tuple[Column, Column]:
     """The loose matches, and for each its description: a short text of its format and its surroundings."""
     return matches(text, CANDIDATE), spans(text, "__loose", CANDIDATE, "number")
@@ -138,30 +161,41 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``base_spans`` and ``spans`` (start, end, kind), both sorted by start and kind.
 
     Places are code points, ends exclusive. ``base_spans`` are those of the
-    strict patterns; ``spans`` adds the candidates that the trees accept and
-    that overlap none of these, as kind "number". Null and empty texts have
+    strict patterns; ``spans`` adds single numbers from longer runs, which may
+    overlap, and as kind "number" the candidates that the trees accept in the
+    text between all of these. Null and empty texts have
     none. Columns of these names are replaced; an empty table gives no rows.
     """
     spark, kept = docs.sparkSession, [c for c in docs.columns if c not in ("base_spans", "spans")]
     loose, placed = candidates("__text")
     rows = docs.select(*kept, F.coalesce(F.col(text), F.lit("")).alias("__text"))
 
-    def with_candidates(df: DataFrame) -> DataFrame:
-        found = strict_spans(df, "__text").withColumn("__loose", loose).withColumn("__loose", placed)
-        def described(c: Column) -> Column:
-            overlaps = F.exists("__base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
-            return F.struct(c["start"].alias("start"), c["end"].alias("end"), description("__text", c).alias("description"), overlaps.alias("good"))
+    def with_found(df: DataFrame) -> DataFrame:
+        found = strict_spans(df, "__text").withColumn("__loose", loose)
+        # A single number is part of a loose match, so other texts need no further search.
+        singles = F.when(F.size("__loose") > 0, single_spans("__text", "__base")).otherwise(F.slice("__base", 1, 0))
+        return found.withColumn("__found", F.concat("__base", singles))
 
-        return found.withColumn("__loose", F.transform("__loose", described))
+    def described(c: Column) -> Column:
+        overlaps = F.exists("__found", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
+        return F.struct(c["start"].alias("start"), c["end"].alias("end"), description("__text", c).alias("description"), overlaps.alias("good"))
 
     folder = scratch_dir(spark, "descriptions")
-    each = with_candidates(rows.select("__text")).select(F.explode("__loose").alias("c"))
+    each = with_found(rows.select("__text")).select(F.explode(F.transform(placed, described)).alias("c"))
     each.groupBy("c.description").agg(F.count_if("c.good").alias("good"), F.count("*").alias("n")).write.parquet(folder)
     accepted = accepted_descriptions(spark.read.schema("description string, good long, n long").parquet(folder))
 
-    chosen = F.filter("__loose", lambda c: ~c["good"] & c["description"].isin(accepted)) if accepted else F.slice("__loose", 1, 0)
-    more = F.transform(chosen, lambda c: F.struct(c["start"], c["end"], F.lit("number").alias("kind")))
-    base = F.transform("__base", lambda s: F.struct(s["start"], s["end"], s["kind"]))
+    found = with_found(rows)
+    more = F.array()
+    if accepted:
+        # What is found is blanked out, so that the rest of a run is judged by itself.
+        blank = replaced("__text", F.array_sort("__found"), lambda at, s: F.repeat(F.lit("x"), s["end"] - F.greatest(s["start"], at)))
+        found = found.withColumn("__rest", F.when((F.size("__loose") > 0) & (F.size("__found") > 0), blank).otherwise(F.col("__text")))
+        loose, placed = candidates("__rest")
+        found = found.withColumn("__loose", loose)
+        chosen = F.filter(placed, lambda c: description("__text", c).isin(accepted))
+        more = F.transform(chosen, lambda c: F.struct(c["start"], c["end"], F.lit("number").alias("kind")))
+    base, known = (F.transform(c, lambda s: F.struct(s["start"], s["end"], s["kind"])) for c in ("__base", "__found"))
     order = [*KINDS, "number"]
 
     def in_order(column: Column) -> Column:
@@ -171,9 +205,19 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
         )
         return F.transform(F.array_sort(keyed), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
 
-    found = with_candidates(rows)
     names = f"array<{SPAN}>"
-    return found.select(*kept, in_order(base.cast(names)).alias("base_spans"), in_order(F.concat(base.cast(names), more.cast(names))).alias("spans"))
+    return found.select(*kept, in_order(base.cast(names)).alias("base_spans"), in_order(F.concat(known.cast(names), more.cast(names))).alias("spans"))
+
+
+def replaced(text: str, found: Column, mark: Callable[[Column, Column], Column]) -> Column:
+    """The text with ``mark(at, span)`` for each span, in order of their starts; ``at`` is where the spans before it end."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def add(state, s):
+        gap = F.substring(F.col(text), state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
+        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["out"], gap, mark(state["at"], s)).alias("out"))
+
+    return F.aggregate(found, start, add, lambda s: F.concat(s["out"], F.substring(F.col(text), s["at"] + 1, F.length(text))))
 
 
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -182,14 +226,7 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     held = docs.select(*(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns)))
     source = f"c{docs.columns.index(text)}"
     found = find_personal_data(held, source)
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def add(state, s):
-        gap = F.substring(F.col(source), state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
-        mark = F.when(s["start"] >= state["at"], F.concat(F.lit("["), s["kind"], F.lit("]"))).otherwise("")
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["out"], gap, mark).alias("out"))
-
-    whole = F.aggregate("spans", start, add, lambda s: F.concat(s["out"], F.substring(F.col(source), s["at"] + 1, F.length(source))))
+    whole = replaced(source, F.col("spans"), lambda at, s: F.when(s["start"] >= at, F.concat(F.lit("["), s["kind"], F.lit("]"))).otherwise(""))
     clean = F.when(F.size("spans") > 0, whole).otherwise(F.col(source))
     return found.select(*((clean if c == text else F.col(f"c{i}")).alias(c) for i, c in enumerate(docs.columns)))
 

@@ -72,6 +72,21 @@ def test_redaction_keeps_the_rest(spark):
     assert got == {1: ("é mail [email] now", "x"), 2: (None, "y"), 3: ("clean 12", None)}
 
 
+def test_numbers_side_by_side(spark):
+    # Made-up numbers: each text has neighbours that a strict match takes for one number.
+    texts = [
+        ("é +1 (826) 555-4081 190.137.223.204 du", "é [phone] [ip] du"),
+        ("7536784127813050 4845168114407329", "[card] [card]"),
+        ("no 2024 4111 1111 1111 1111 5500-0000-0000-0004.", "no 2024 [card] [card]."),
+        ("+1 (826) 555-4081 4845168114407329 x", "[phone] [card] x"),
+        ("at 999.190.137.223.204", "at 999.[ip]"),
+        ("7536784127813051 4845168114407328", "7536784127813051 4845168114407328"),
+    ]
+    rows = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id int, text string")
+    got = {r.doc_id: r.text for r in personal_data.redact(rows).collect()}
+    assert got == {i: clean for i, (_, clean) in enumerate(texts)}
+
+
 def test_licence_notices(spark, texts, table):
     got = {r.doc_id: r for r in licenses.licensed_documents(spark, table).collect()}
     assert len(got) == len(texts)
