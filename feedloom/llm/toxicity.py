@@ -6,7 +6,8 @@ the whole corpus to word beginnings and from these to words, so that rare and
 unseen forms lean on their beginning. Most words count slightly against
 toxicity, so a run of toxic words stands out as a segment whose sum cannot be
 raised by making it longer or shorter. One pass over the text finds all of
-them. How high the best segments of harmless texts reach by chance grows with
+them. A word that comes again belongs to its passage, but is no further evidence
+against the document. How high the best segments of harmless texts reach by chance grows with
 the logarithm of the text's length; that law turns a document's segments into
 a chance, and labelled documents turn the chance into the final score.
 """
@@ -52,14 +53,19 @@ class ToxicityModel:
     offset: float
 
     def word_scores(self, words: list[str]) -> np.ndarray:
-        """The score of each word; a word that comes again is no further evidence."""
+        """The score of each word, at every place where it stands."""
         known, stems = self.words, self.stems
-        scores, seen = np.array([known.get(w) or stems.get(w[:STEM], DRIFT) for w in words]), set()
+        return np.array([known.get(w) or stems.get(w[:STEM], DRIFT) for w in words])
+
+    def evidence(self, words: list[str], scores: np.ndarray, passages: list[tuple[int, int, float]]) -> list[tuple[int, int, float]]:
+        """What the passages say about the document: their segments when a word counts only where it stands first."""
+        first, seen = scores.copy(), set()
         for i in np.flatnonzero(scores > 0).tolist():
             if words[i] in seen:
-                scores[i] = DRIFT
+                first[i] = DRIFT
             seen.add(words[i])
-        return scores
+        # Lower scores make no segment outside the passages.
+        return passages if len(seen) == (scores > 0).sum() else maximal_segments(first)
 
     def surprise(self, segments: list[tuple[int, int, float]], length: int) -> float:
         """How unlikely it is that a harmless text of this length has such segments, on a scale from 0.
@@ -141,7 +147,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learned_from: int = LEARNED
 
 def _calibrate(model: ToxicityModel, rows: DataFrame) -> ToxicityModel:
     """Fit the extreme-value law on harmless examples and the final curve on all."""
-    found = find_passages(rows.select("toxic", "text"), model).select("toxic", "n_words", "passages.score").collect()
+    found = find_passages(rows.select("toxic", "text"), model, repeats=False).select("toxic", "n_words", "passages.score").collect()
     # Harmless texts show how many segments chance makes per word, and how fast they thin out with their sum.
     chance = [s for r in found if r["toxic"] == 0 for s in r["score"]]
     words = sum(r["n_words"] for r in found if r["toxic"] == 0)
@@ -160,10 +166,11 @@ def _calibrate(model: ToxicityModel, rows: DataFrame) -> ToxicityModel:
     return model
 
 
-def find_passages(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
+def find_passages(docs: DataFrame, model: ToxicityModel, text: str = "text", repeats: bool = True) -> DataFrame:
     """Replace ``text`` by n_words, toxicity (0 to 1) and passages: the segments by first and last word, with their sums.
 
-    Null and empty texts have no words, no passages and the lowest score.
+    Null and empty texts have no words, no passages and the lowest score. Without
+    ``repeats``, passages are the segments that the document's score is made of.
     """
     names = ("n_words", "toxicity", "passages")
     old = [f for f in docs.schema.fields if f.name != text and f.name not in names]
@@ -174,9 +181,12 @@ def find_passages(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
             sizes, scores, passages = [], [], []
             for t in b[text]:
                 words = WORD.findall((t.as_py() or "").lower())
-                found = maximal_segments(model.word_scores(words)) if words else []
+                by_word = model.word_scores(words)
+                found = maximal_segments(by_word)
+                evidence = model.evidence(words, by_word, found)
                 sizes.append(len(words))
-                scores.append(model.score(found, len(words)))
+                scores.append(model.score(evidence, len(words)))
+                found = found if repeats else evidence
                 passages.append([{"first": i, "last": j, "score": s} for i, j, s in found])
             new = [pa.array(sizes, pa.int64()), pa.array(scores, pa.float64()), pa.array(passages, kind)]
             yield pa.RecordBatch.from_arrays([*(b[f.name] for f in old), *new], names=[*(f.name for f in old), *names])

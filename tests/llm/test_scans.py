@@ -123,6 +123,17 @@ def test_quality_keeps_good_documents(spark):
     assert good.kept.mean() > 0.99 and bad.kept.mean() < 0.6
 
 
+def test_passages_with_words_that_came_before(spark):
+    # Made-up scores and text: the same two words make a passage at the beginning and at the end.
+    model = toxicity.ToxicityModel({"bad": 3.0, "worse": 2.0}, {}, 1.0, 0.0, 1.0, -5.0)
+    once, twice = "bad worse" + " x" * 20, "bad worse" + " x" * 18 + " worse bad"
+    rows = spark.createDataFrame([(1, once), (2, twice)], "id int, text string")
+    got = {r.id: r for r in toxicity.find_passages(rows, model).collect()}
+    assert [tuple(p) for p in got[1].passages] == [(0, 1, 5.0)]
+    assert [tuple(p) for p in got[2].passages] == [(0, 1, 5.0), (20, 21, 5.0)]
+    assert got[1].toxicity == got[2].toxicity
+
+
 def test_toxicity_on_held_out_documents(spark):
     folder = os.environ["TEST_DATA_DIR"].rstrip("/") + "/sf0.1"
     scored = toxicity.scored_documents(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("held_out").toPandas()
