@@ -30,6 +30,16 @@ PHRASES = {
 NOTICES = [
     ("licensed under the gnu general public license version 3", "gpl-3", "gnu general public license version 3"),
     ("licensed under the gnu general public license version 2", "gpl-2", "gnu general public license version 2"),
+    *(
+        (notice, f"gpl-{v}", notice)
+        for v in (2, 3)
+        for notice in (
+            # The headers of source files name the publisher before the version.
+            f"gnu general public license as published by the free software foundation either version {v}",
+            f"gnu general public license as published by the free software foundation version {v}",
+            f"under the terms of the gnu general public license version {v}",
+        )
+    ),
     ("gnu lesser general public license version", "lgpl", "gnu lesser general public license"),
     ("subject to the terms of the mozilla public license", "mpl", "mozilla public license"),
     ("redistribution and use in source and binary forms with or without modification", "bsd", "source and binary forms"),

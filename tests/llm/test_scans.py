@@ -101,6 +101,17 @@ def test_licence_notices(spark, texts, table):
         assert 0 <= r.score <= 1
 
 
+def test_gpl_file_headers(spark):
+    header = "under the terms of the GNU {}General Public License as published by\n * the Free Software Foundation{} version {} of the License"
+    texts = {
+        header.format("", ", either", 3): {"gpl-3"}, header.format("", "; either", 2): {"gpl-2"}, header.format("", ";", 2): {"gpl-2"},
+        "under the terms of the GNU General Public License version 2 as published by the Free Software Foundation": {"gpl-2"},
+        header.format("Lesser ", "; either", 3): {"lgpl"},
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.text: {n.label for n in r.notices} for r in licenses.scan_licenses(rows).select("text", "notices").collect()} == texts
+
+
 def test_quality_statistics(spark, texts, table):
     got = {r.doc_id: r for r in quality.judged_documents(spark, table).collect()}
     assert len(got) == len(texts)
