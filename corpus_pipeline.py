@@ -23,8 +23,8 @@ MIX_SHARE = 0.9
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the documents that pass the quality rules."""
-    return judge_quality(docs, read_table(spark, tables_dir, "labels")).where("kept").select(*docs.columns)
+    """Keep the documents that pass the quality rules; short ones are judged by what good short ones look like."""
+    return judge_quality(docs, read_table(spark, tables_dir, "labels"), keep_short=True).where("kept").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

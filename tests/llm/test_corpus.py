@@ -154,6 +154,15 @@ def test_stages(spark, name):
     assert set(pieces.doc_id) < seen and pieces.groupby("sequence_id").length.sum().max() <= 1024
 
 
+def test_quality_stage_keeps_good_short_documents(spark):
+    folder = tables("sf0.1")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    kept = {r.doc_id for r in corpus_pipeline.drop_low_quality(spark, docs, folder).select("doc_id").collect()}
+    good = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1").join(docs, "doc_id")
+    short = {r.doc_id for r in good.where("size(split(trim(text), '\\\\s+')) < 50").select("doc_id").collect()}
+    assert len(short) > 100 and len(short & kept) > 0.95 * len(short)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
