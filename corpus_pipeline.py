@@ -28,9 +28,12 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: the one with the smallest id."""
+    """Keep one document of each group of near duplicates: the one with the smallest id, and one row of it."""
     copies = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    left = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    # Ids seldom repeat, and counting them is cheaper than comparing all texts.
+    repeated = not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+    return left.dropDuplicates(["doc_id", "text"]) if repeated else left
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -154,6 +154,13 @@ def test_stages(spark, name):
     assert set(pieces.doc_id) < seen and pieces.groupby("sequence_id").length.sum().max() <= 1024
 
 
+def test_rows_loaded_twice_are_kept_once(spark):
+    text = "one two three four five six seven eight"
+    rows = [(1, text), (1, text), (2, text), (3, "nine ten eleven twelve thirteen fourteen"), (3, "nine ten eleven twelve thirteen fourteen")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [1, 3]
+
+
 def test_quality_stage_keeps_good_short_documents(spark):
     folder = tables("sf0.1")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
