@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.llm.held import held
 from feedloom.llm.quality import split_words
 from feedloom.session import read_table, scratch_dir
 
@@ -55,27 +56,34 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+class _WordHashes(dict):
+    """Hashes of words; up to ``remember`` words of at most 64 characters are kept."""
+
+    def __init__(self, remember: int):
+        super().__init__()
+        self._remember = remember
+
+    def __missing__(self, word: str) -> int:
+        value = _word_hash(word)
+        if len(word) <= 64:
+            if len(self) >= self._remember:
+                self.clear()
+            self[word] = value
+        return value
+
+
 class Shingler:
     """Hashes of the distinct word shingles of texts; hashes of words that come up again are remembered."""
 
     def __init__(self, size: int = SHINGLE, remember: int = 500_000):
-        self._size, self._remember, self._known = size, remember, {}
+        self._size, self._known = size, _WordHashes(remember)
 
     def __call__(self, text: str | None) -> np.ndarray:
         """Sorted 64-bit hashes: one per run of ``size`` words, one for a shorter text as a whole, none without words."""
         words = split_words(text or "")
         if not words:
             return np.empty(0, dtype="u8")
-        known = self._known
-        if len(known) > self._remember:
-            known.clear()
-        try:
-            h = np.fromiter(map(known.__getitem__, words), dtype="u8", count=len(words))
-        except KeyError:
-            for w in words:
-                if w not in known:
-                    known[w] = _word_hash(w)
-            h = np.fromiter(map(known.__getitem__, words), dtype="u8", count=len(words))
+        h = np.fromiter(map(self._known.__getitem__, words), dtype="u8", count=len(words))
         k = min(self._size, len(h))
         total = np.full(len(h) - k + 1, k, dtype="u8")
         for i in range(k):
@@ -120,7 +128,7 @@ def sketch(docs: DataFrame) -> DataFrame:
     """One row per document with words: set size, fingerprint (low, high), band keys and packed low bits."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingle, powers = Shingler(), np.arange(BANDS, dtype="u8")
+        shingle, powers = held("shingles", Shingler), np.arange(BANDS, dtype="u8")
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -146,7 +154,7 @@ def long_signatures(texts: DataFrame) -> DataFrame:
     """Packed low bits of the long signature of each text (doc_id, text)."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingle = Shingler()
+        shingle = held("shingles", Shingler)
         for b in batches:
             bits = [pack_low_bits(minima(shingle(text.as_py()), LONG)) for text in b["text"]]
             yield pa.RecordBatch.from_pydict({"a": b["doc_id"], "bits": pa.array(bits, pa.binary())})
@@ -268,7 +276,7 @@ def _confirm(percent: int):
     """Pairs whose full shingle sets are similar enough; each text is shingled once per task and hub."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingle, hub, hub_set = Shingler(), None, None
+        shingle, hub, hub_set = held("shingles", Shingler), None, None
         for batch in batches:
             keep = []
             for a_text, b_text in zip(batch["a_text"], batch["b_text"], strict=True):

@@ -12,11 +12,12 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from functools import lru_cache
 
 import numpy as np
 import regex
 
+from feedloom.llm.held import held
+
 VOCABULARY = "byte_bpe_50k.json"
 #: A space next to other white space, or at the end: a plain cut at spaces does not hold there.
 _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
@@ -24,6 +25,8 @@ _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 SPLITS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Signs that often end a word; they are split from it.
 MARKS = frozenset(".,:;?!")
+#: Longer pieces are not remembered, so the number of pieces bounds the memory they take.
+LONGEST = 64
 _BEFORE_WORD = re.compile(r"(?= \S)")
 
 
@@ -63,6 +66,8 @@ class _SplitIds(dict):
 
     def __missing__(self, split: str) -> bytes:
         ids = self.merged(split)
+        if len(split) > LONGEST:
+            return ids
         if len(self) >= self._remember:
             self.clear()
         self[split] = ids
@@ -88,6 +93,8 @@ class _PieceIds(dict):
         if piece[-1:] in MARKS and word.isalpha():
             return self[word] + self._splits[piece[-1]]
         ids = self.ids(piece)
+        if len(piece) > LONGEST:
+            return ids
         if len(self) >= self._remember:
             self.clear()
         self[piece] = ids
@@ -105,9 +112,12 @@ class _PieceCounts(dict):
         word = piece[:-1]
         if piece[-1:] in MARKS and word.isalpha():
             return self[word] + self._pieces.sign_count(piece[-1])
+        count = len(self._pieces.ids(piece)) // 4
+        if len(piece) > LONGEST:
+            return count
         if len(self) >= self._remember:
             self.clear()
-        count = self[piece] = len(self._pieces.ids(piece)) // 4
+        self[piece] = count
         return count
 
 
@@ -149,7 +159,6 @@ class TextEncoder:
         return (at_start[first] if first else 0) + sum(map(spaced.__getitem__, rest))
 
 
-@lru_cache(maxsize=2)
 def encoder(path: str) -> TextEncoder:
-    """One encoder per worker process and vocabulary."""
-    return TextEncoder(path)
+    """The worker's encoder for this vocabulary, kept until a task needs another large helper."""
+    return held(path, lambda: TextEncoder(path))
