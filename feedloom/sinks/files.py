@@ -41,6 +41,7 @@ class FileEntry:
     path: str
     name: str
     size: int
+    mtime_ns: int | None = None
 
 
 def list_files(uri: str, pattern: str = "*") -> list[FileEntry]:
@@ -53,7 +54,7 @@ def list_files(uri: str, pattern: str = "*") -> list[FileEntry]:
     out = []
     for f in fs.get_file_info(pafs.FileSelector(path, recursive=False)):
         if f.type == pafs.FileType.File and fnmatch.fnmatchcase(f.base_name, pattern):
-            out.append(FileEntry(prefix + f.path, f.base_name, f.size))
+            out.append(FileEntry(prefix + f.path, f.base_name, f.size, f.mtime_ns))
     return sorted(out, key=lambda e: e.name)
 
 
@@ -70,7 +71,7 @@ def list_tree(uri: str, pattern: str = "*") -> dict[str, list[FileEntry]]:
     for f in fs.get_file_info(pafs.FileSelector(path, recursive=True)):
         if f.type == pafs.FileType.File and fnmatch.fnmatchcase(f.base_name, pattern):
             parent = prefix + f.path.rsplit("/", 1)[0]
-            groups.setdefault(parent, []).append(FileEntry(prefix + f.path, f.base_name, f.size))
+            groups.setdefault(parent, []).append(FileEntry(prefix + f.path, f.base_name, f.size, f.mtime_ns))
     return {k: sorted(v, key=lambda e: e.name) for k, v in groups.items()}
 
 
