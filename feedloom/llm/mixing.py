@@ -39,10 +39,13 @@ def split_budget(supply: Mapping[tuple, float], weights: Mapping[tuple, float],
     """Budget of each leaf, from the most that each leaf can supply.
 
     ``supply`` has one path per leaf, all of one length. The leaves get
-    ``budget`` together, or all they have where that is less.
+    ``budget`` together, or all they have where that is less. Leaves of weight
+    0, or below a node of weight 0, get nothing and leave their part to others.
     """
     children, total = defaultdict(set), defaultdict(float)
     for path, amount in supply.items():
+        if any(weights.get(path[:depth], 1.0) <= 0 for depth in range(1, len(path) + 1)):
+            amount = 0.0
         for depth in range(len(path) + 1):
             total[path[:depth]] += amount
             if depth:
@@ -115,7 +118,7 @@ def mix_sources(
         return F.xxhash64(F.lit(seed), table["passes"] + 1, F.col(doc_id))
 
     # The prefix ends at one place of each leaf's order. Sums by range find the range, sums within it the place.
-    dealt = with_leaf(lengths, plan).select("leaf", "rest", "n_tokens", place(plan).alias("place"))
+    dealt = with_leaf(lengths, plan).select(plan["leaf"], plan["rest"], lengths["n_tokens"], place(plan).alias("place"))
     dealt = dealt.withColumn("range", F.floor((F.col("place") / F.lit(2.0**64) + 0.5) * RANGES))
     upto = Window.partitionBy("leaf").orderBy("range")
     ranges = dealt.groupBy("leaf", "rest", "range").agg(F.sum("n_tokens").alias("n")).withColumn("upto", F.sum("n").over(upto))
@@ -128,7 +131,8 @@ def mix_sources(
 
     # Without an end, the rest holds the whole pass.
     table = spark.createDataFrame([(*r, ends.get(r[0])) for r in rows], plan.schema.add("end", "long"))
-    taken = F.col("passes") + ((F.col("passes") < max_epochs) & (F.col("rest") > 0) & (F.col("end").isNull() | (place(table) < F.col("end")))).cast("int")
+    passes, rest, end = table["passes"], table["rest"], table["end"]  # the documents may have columns of these names
+    taken = passes + ((passes < max_epochs) & (rest > 0) & (end.isNull() | (place(table) < end))).cast("int")
     chosen = with_leaf(docs, table).withColumn("mix_epoch", taken).where("mix_epoch > 0")
     epochs = F.explode(F.sequence(F.lit(1), F.col("mix_epoch")))
     return chosen.select(*[docs[c] for c in docs.columns if c != "mix_epoch"], epochs.alias("mix_epoch"))
@@ -144,7 +148,7 @@ def token_lengths(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Store doc_id, lang, source and the number of tokens of each document's text (0 for null) and read them back."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count_text = encoder(vocabulary).count_text
+        count_text = encoder(vocabulary, "counts").count_text
         for b in batches:
             sizes = pa.array([count_text(t.as_py()) for t in b["text"]], pa.int64())
             yield pa.RecordBatch.from_arrays([b["doc_id"], b["lang"], b["source"], sizes], names=["doc_id", "lang", "source", "n_tokens"])

@@ -95,7 +95,7 @@ def cut_documents(docs: DataFrame, vocabulary: str, capacity: int, end_id: int,
     """Encode (doc_id, text) rows and cut what is longer than ``capacity``, the first piece taking the odd rest."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end, part = encoder(vocabulary).encode_text, struct.pack("<I", end_id), TaskContext.get().partitionId()
+        encode, end, part = encoder(vocabulary, remember=500_000).encode_text, struct.pack("<I", end_id), TaskContext.get().partitionId()
         seen: dict[int, int] = defaultdict(int)
         for batch in batches:
             rows = []

@@ -159,6 +159,9 @@ class TextEncoder:
         return (at_start[first] if first else 0) + sum(map(spaced.__getitem__, rest))
 
 
-def encoder(path: str) -> TextEncoder:
-    """The worker's encoder for this vocabulary, kept until a task needs another large helper."""
-    return held(path, lambda: TextEncoder(path))
+def encoder(path: str, use: str = "ids", remember: int = 800_000) -> TextEncoder:
+    """The worker's encoder for this vocabulary, kept until a task needs another large helper.
+
+    Encoders for different uses are apart, so that none remembers both ids and their numbers.
+    """
+    return held((path, use, remember), lambda: TextEncoder(path, remember))

@@ -14,18 +14,19 @@ a chance, and labelled documents turn the chance into the final score.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.session import read_table
 
-WORD = re.compile(r"\w+")
+#: Letters with their combining marks, digits and underscores, as Java's Unicode-aware \\w takes them.
+WORD = regex.compile(r"\w+")
 #: Letters of a word's beginning.
 STEM = 4
 #: Labelled documents that the scores are learned from, at most.
@@ -88,19 +89,21 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     positive score can begin one, so the pass visits those.
     """
     total = np.concatenate([[0.0], np.cumsum(scores)])
-    found: list[tuple[int, int, float, float]] = []  # first, last, sum before, sum after
+    # First, last, sum before, sum after, and the last segment in front that begins with a lower sum: the search jumps along these.
+    found: list[tuple[int, int, float, float, int]] = []
     for i in np.flatnonzero(scores > 0).tolist():
         first, last, before, after = i, i, total[i], total[i + 1]
-        while found:
-            k = len(found) - 1
+        k = len(found) - 1
+        while True:
             while k >= 0 and found[k][2] >= before:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][3] >= after:
                 break
-            first, before = found[k][0], found[k][2]
+            first, before, lower = found[k][0], found[k][2], found[k][4]
             del found[k:]
-        found.append((first, last, before, after))
-    return [(a, b, float(y - x)) for a, b, x, y in found]
+            k = lower
+        found.append((first, last, before, after, k))
+    return [(a, b, float(y - x)) for a, b, x, y, _ in found]
 
 
 def _odds(p, share: float):

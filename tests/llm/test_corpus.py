@@ -184,3 +184,17 @@ def test_empty_tables(spark):
         packing.pack_documents(empty, vocabulary_path()), sharding.shuffle_to_shards(empty), find_passages(empty, fit_toxicity(empty, labels)),
     ]
     assert [df.count() for df in found] == [0] * len(found)
+
+
+def test_a_banned_leaf_leaves_its_budget_to_others():
+    supply = {("a", "x"): 100.0, ("a", "y"): 100.0, ("b", "z"): 1000.0}
+    budgets = mixing.split_budget(supply, {("a", "y"): 0.0}, 400.0)
+    assert budgets == {("a", "x"): 100.0, ("a", "y"): 0.0, ("b", "z"): 300.0}
+    assert set(mixing.split_budget(supply, {("a",): 0.0, ("b",): 0.0}, 400.0).values()) == {0.0}
+
+
+def test_mixing_documents_with_clashing_names(spark):
+    rows = [(i, "ab"[i % 2], 10, 1, 2, 3, 4) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, n_tokens long, rest int, end int, passes int, leaf int")
+    mixed = mixing.mix_sources(docs, docs, {("a",): 3.0}, budget_share=0.5, max_epochs=1, levels=["source"]).collect()
+    assert 9 <= len(mixed) <= 11 and all((r.rest, r.end, r.passes, r.leaf) == (1, 2, 3, 4) for r in mixed)

@@ -168,3 +168,17 @@ def test_maximal_segments():
 
         got = toxicity.maximal_segments(s)
         assert sum(x[2] for x in got) == pytest.approx(sum(x[2] for x in split(0, len(s))))
+
+
+def test_segments_of_many_toxic_words_take_linear_time():
+    # Scores that fall from one short segment to the next: none can be joined, and each new one looks back.
+    scores = np.tile([1.0, -1.5], 200_000)
+    assert len(toxicity.maximal_segments(scores)) == 200_000
+    assert toxicity.maximal_segments(np.tile([1.0, -0.5], 200_000)) == [(0, 399_998, 100_000.5)]
+
+
+def test_words_are_cut_alike_in_learning_and_scoring(spark):
+    texts = ["नमस्ते दुनिया", "é éa x_1-2", "çok güzel ١٢٣ 語"]
+    rows = spark.createDataFrame([(1, t) for t in texts], "toxic int, text string")
+    learned = {r.word for r in toxicity._document_words(rows).collect()}
+    assert learned == {w for t in texts for w in toxicity.WORD.findall(t.lower())}
