@@ -241,10 +241,17 @@ def approx_distinct_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _last_values(pairs: Column) -> Column:
+    """Key and value of each key of a JSON object; a key that is repeated has its last value."""
+    keys = F.reverse(F.map_keys(pairs))
+    last = lambda entry, i: i == F.size(keys) - F.array_position(keys, entry["key"])
+    return F.filter(F.map_entries(pairs), last)
+
+
 def feed_key_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which top-level keys each feed carries, how often, how often as null, and when."""
     kv = F.from_json(F.col("body"), "map<string,string>")
-    df = feed_lines(spark, tables_dir).where(_is_doc()).select("feed", "batch_day", F.explode(kv).alias("key", "value"))
+    df = feed_lines(spark, tables_dir).where(_is_doc()).select("feed", "batch_day", F.inline(_last_values(kv)))
     return df.groupBy("feed", "key").agg(
         F.count("*").alias("lines"),
         F.count_if(F.col("value").isNull()).cast("long").alias("null_lines"),
@@ -272,19 +279,15 @@ def claim_party_role_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     Counting happens on the array elements themselves, never on flattened
     rows, so a party is not counted once per phone or per claim line.
     """
-    doc = F.from_json(
-        F.col("body"), "parties array<struct<role string, phones array<string>>>"
-    )
-    df = feed_lines(spark, tables_dir, "claim").where(_is_doc()).select(doc.alias("d"))
-    parties = F.filter(F.col("d.parties"), lambda e: e.isNotNull())
+    df = _documents(feed_lines(spark, tables_dir, "claim")).select(F.expr("try_variant_get(v, '$.parties', 'array<variant>')").alias("elements"))
+    # Elements are judged one by one, so that one that is no object loses none of the others.
+    parties = F.expr("""
+        transform(filter(elements, e -> schema_of_variant(e) LIKE 'OBJECT%'), e -> struct(
+            try_variant_get(e, '$.role', 'string') AS role,
+            filter(try_variant_get(e, '$.phones', 'array<variant>'), p -> NOT is_variant_null(p)) AS phones))""")
     per_party = F.transform(
         parties,
-        lambda e: F.struct(
-            e.getField("role").alias("role"),
-            F.lit(1).alias("parties"),
-            F.lit(0).alias("claims"),
-            F.size(F.filter(e.getField("phones"), lambda p: p.isNotNull())).alias("phones"),
-        ),
+        lambda e: F.struct(e["role"].alias("role"), F.lit(1).alias("parties"), F.lit(0).alias("claims"), F.size(e["phones"]).alias("phones")),
     )
     per_claim = F.transform(
         F.array_distinct(F.transform(parties, lambda e: e.getField("role"))),
@@ -336,7 +339,7 @@ def party_identifier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Party identifiers by kind from a key/value object whose keys vary."""
     doc = F.from_json(F.col("body"), "identifiers map<string,string>")
     df = feed_lines(spark, tables_dir, "party").where(_is_doc()).select(
-        F.explode(doc.getField("identifiers")).alias("id_kind", "value")
+        F.inline(_last_values(doc.getField("identifiers"))).alias("id_kind", "value")
     )
     return (
         df.where(F.col("value").isNotNull())

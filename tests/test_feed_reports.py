@@ -218,3 +218,19 @@ def test_schema_report_matches_flattened_schemas(spark, tables):
     for feed, described in report.items():
         flat = feeds.flatten_lines(feeds.feed_lines(spark, tables, feed).select("body"))
         assert described == [(f.name, f.dataType.simpleString()) for f in flat.schema.fields], feed
+
+
+def test_repeated_keys_and_mixed_parties(spark, scratch):
+    # Made-up lines: keys that are repeated, and parties that are not all objects.
+    lines = [
+        ("party", '{"identifiers":{"vat":"1","vat":"2","tax":null},"id":1,"id":null}'),
+        ("party", '{"identifiers":{"vat":"2"}}'),
+        ("claim", '{"parties":["someone",{"role":"driver","phones":["1",null,"2"]},null,7,{"role":"driver"}]}'),
+        ("claim", '{"parties":"none"}'),
+    ]
+    rows = spark.createDataFrame([(f, "20240101", "a.json", i, b) for i, (f, b) in enumerate(lines)], "feed string, batch_day string, source_file string, line_no int, body string")
+    rows.write.parquet(f"{scratch}/feed_lines.parquet")
+    drift = {(r.feed, r.key): (r.lines, r.null_lines) for r in feeds.feed_key_drift(spark, scratch).collect()}
+    assert drift == {("party", "identifiers"): (2, 0), ("party", "id"): (1, 1), ("claim", "parties"): (2, 0)}
+    assert [tuple(r) for r in feeds.party_identifier_counts(spark, scratch).collect()] == [("vat", 2, 1)]
+    assert [tuple(r) for r in feeds.claim_party_role_counts(spark, scratch).collect()] == [("driver", 2, 1, 2)]
