@@ -22,8 +22,6 @@ from feedloom.session import read_table, scratch_dir
 
 #: Rows of a shard that are put in order together, on average.
 ROWS_PER_RANGE = 50_000
-#: Rows that one draw can be made from.
-DRAWN_ROWS = 10**9
 
 
 def shard_sizes(rows: int, shards: int) -> np.ndarray:
@@ -31,23 +29,42 @@ def shard_sizes(rows: int, shards: int) -> np.ndarray:
     return rows // shards + (np.arange(shards) < rows % shards)
 
 
+def draw_hypergeometric(rng: np.random.Generator, good: int, bad: int, sample: int) -> int:
+    """How many of ``sample`` rows drawn without replacement are among the ``good`` ones, for any numbers of rows.
+
+    The chances of neighbouring counts have a simple ratio. They are added up
+    from the likeliest count outwards, as far as they matter: twelve standard
+    deviations and a few counts more.
+    """
+    rows, least, most = good + bad, max(0, sample - bad), min(good, sample)
+    if least == most:
+        return least
+    mode = min(most, max(least, (good + 1) * (sample + 1) // (rows + 2)))
+    spread = sample * (good / rows) * (bad / rows) * ((rows - sample) / max(1, rows - 1))
+    reach = int(12 * spread**0.5) + 40
+    first, last = max(least, mode - reach), min(most, mode + reach)
+    k = np.arange(first, last, dtype=float)
+    steps = np.log((good - k) * (sample - k)) - np.log((k + 1) * (bad - sample + k + 1))
+    log_chance = np.concatenate([[0.0], np.cumsum(steps)])
+    total = np.cumsum(np.exp(log_chance - log_chance.max()))
+    return first + int(np.searchsorted(total, rng.random() * total[-1], side="right"))
+
+
 def draw_exchange(parts: list[int], shards: int, seed: int) -> np.ndarray:
     """Rows that each part sends to each shard: rows sum to the parts' sizes, columns to ``shard_sizes``.
 
-    The generator draws from fewer than 10**9 rows at a time. Larger tables are
-    dealt as groups of parts below that, each spread evenly over the shards.
+    Part by part and shard by shard, each count is drawn from what is left, so
+    the whole matrix is as likely as in a uniform shuffle of all rows.
     """
     rng, out = np.random.default_rng(seed), np.zeros((len(parts), shards), dtype="i8")
-    done = first = 0
-    while first < len(parts):
-        last, rows = first + 1, parts[first]
-        while last < len(parts) and rows + parts[last] < DRAWN_ROWS:
-            rows, last = rows + parts[last], last + 1
-        left = shard_sizes(done + rows, shards) - shard_sizes(done, shards)
-        for i in range(first, last):
-            out[i] = rng.multivariate_hypergeometric(left, parts[i], method="marginals")
-            left = left - out[i]
-        done, first = done + rows, last
+    left = shard_sizes(sum(parts), shards).tolist()
+    for i, rows in enumerate(parts):
+        others = sum(left)
+        for j in range(shards):
+            others -= left[j]
+            out[i, j] = taken = draw_hypergeometric(rng, left[j], others, rows)
+            left[j] -= taken
+            rows -= taken
     return out
 
 

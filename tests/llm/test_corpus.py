@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import itertools
+import math
 import os
 import re
 import zlib
@@ -198,3 +199,23 @@ def test_mixing_documents_with_clashing_names(spark):
     docs = spark.createDataFrame(rows, "doc_id long, source string, n_tokens long, rest int, end int, passes int, leaf int")
     mixed = mixing.mix_sources(docs, docs, {("a",): 3.0}, budget_share=0.5, max_epochs=1, levels=["source"]).collect()
     assert 9 <= len(mixed) <= 11 and all((r.rest, r.end, r.passes, r.leaf) == (1, 2, 3, 4) for r in mixed)
+
+
+def test_exchange_has_exact_sums_and_the_right_spread():
+    for parts in ([5, 0, 17, 3], [3 * 10**9, 10**10 + 1, 7]):
+        m = sharding.draw_exchange(parts, 4, seed=3)
+        assert (m >= 0).all() and m.sum(axis=1).tolist() == parts and m.sum(axis=0).tolist() == sharding.shard_sizes(sum(parts), 4).tolist()
+    rng = np.random.default_rng(0)
+    drawn = np.array([sharding.draw_hypergeometric(rng, 6, 9, 5) for _ in range(20_000)])
+    chances = [math.comb(6, k) * math.comb(9, 5 - k) / math.comb(15, 5) for k in range(6)]
+    assert np.abs(np.bincount(drawn, minlength=6) / 20_000 - chances).max() < 0.015
+    large = np.array([sharding.draw_hypergeometric(rng, 10**11, 3 * 10**11, 10**8) for _ in range(2_000)])
+    assert abs(large.mean() / 25e6 - 1) < 1e-5 and abs(large.std() / np.sqrt(10**8 * 0.25 * 0.75) - 1) < 0.1
+
+
+def test_sharded_documents_of_odd_table(spark):
+    folder = os.environ["TEST_DATA_DIR"].rstrip("/") + "/odd"
+    texts = collections.Counter((r.doc_id, len((r.text or "").encode()) + 8, zlib.crc32((r.text or "").encode())) for r in spark.read.parquet(f"{folder}/documents.parquet").collect())
+    rows = sharding.sharded_documents(spark, folder).collect()
+    assert collections.Counter((r.doc_id, r.size, r.text_crc32) for r in rows) == texts
+    assert {r.law for r in rows} == {"rows"} and {r.grown_shard for r in rows} == {None}
