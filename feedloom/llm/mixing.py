@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedloom.llm.tokens import encoder, vocabulary_path
+from feedloom.llm.tokens import REMEMBERED, encoder, vocabulary_path
 from feedloom.session import read_table, scratch_dir
 
 #: Documents of web crawls; every other source counts as curated.
@@ -144,11 +144,14 @@ def with_domain(docs: DataFrame) -> DataFrame:
     return docs.withColumn("domain", F.when(crawl, "crawl").otherwise("curated"))
 
 
-def token_lengths(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """Store doc_id, lang, source and the number of tokens of each document's text (0 for null) and read them back."""
+def token_lengths(docs: DataFrame, vocabulary: str, remember: int = REMEMBERED) -> DataFrame:
+    """Store doc_id, lang, source and the number of tokens of each document's text (0 for null) and read them back.
+
+    Workers remember up to ``remember`` words; fewer take less memory and more time.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count_text = encoder(vocabulary, "counts").count_text
+        count_text = encoder(vocabulary, "counts", remember).count_text
         for b in batches:
             sizes = pa.array([count_text(t.as_py()) for t in b["text"]], pa.int64())
             yield pa.RecordBatch.from_arrays([b["doc_id"], b["lang"], b["source"], sizes], names=["doc_id", "lang", "source", "n_tokens"])

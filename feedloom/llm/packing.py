@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedloom.llm.tokens import encoder, vocabulary_path
+from feedloom.llm.tokens import REMEMBERED, encoder, vocabulary_path
 from feedloom.session import read_table, scratch_dir
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long"
@@ -91,11 +91,11 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int,
     return runs
 
 
-def cut_documents(docs: DataFrame, vocabulary: str, capacity: int, end_id: int, keep_ids: bool = False) -> DataFrame:
+def cut_documents(docs: DataFrame, vocabulary: str, capacity: int, end_id: int, keep_ids: bool = False, remember: int = REMEMBERED) -> DataFrame:
     """Encode (doc_id, text) rows and cut what is longer than ``capacity``, the first piece taking the odd rest."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end, part = encoder(vocabulary, remember=500_000).encode_text, struct.pack("<I", end_id), TaskContext.get().partitionId()
+        encode, end, part = encoder(vocabulary, remember=remember).encode_text, struct.pack("<I", end_id), TaskContext.get().partitionId()
         seen: dict[int, int] = defaultdict(int)
         for batch in batches:
             rows = []
@@ -124,6 +124,7 @@ def pack_documents(
     keep_ids: bool = True,
     doc_id: str = "doc_id",
     text: str = "text",
+    remember: int = REMEMBERED,
 ) -> DataFrame:
     """Place every document in sequences of at most ``capacity`` tokens.
 
@@ -132,13 +133,13 @@ def pack_documents(
     sequence, without gaps) and, with ``keep_ids``, ids (little-endian unsigned
     32-bit integers). Null and empty texts are the end id alone; null and
     repeated ids are packed like others; other columns are ignored; an empty
-    table gives no rows.
+    table gives no rows. Workers remember up to ``remember`` words.
     """
     spark = docs.sparkSession
     folder = scratch_dir(spark, "pieces")
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     # Written, so that ranks taken from partitions stay as they were when an executor is lost.
-    cut_documents(rows, vocabulary, capacity, end_id, keep_ids).write.parquet(folder)
+    cut_documents(rows, vocabulary, capacity, end_id, keep_ids, remember).write.parquet(folder)
     pieces = spark.read.schema(PIECES + ", ids binary" * keep_ids).parquet(folder)
 
     by_part = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))

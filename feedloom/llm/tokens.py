@@ -27,6 +27,8 @@ SPLITS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}
 MARKS = frozenset(".,:;?!")
 #: Longer pieces are not remembered, so the number of pieces bounds the memory they take.
 LONGEST = 64
+#: Pieces that each table of an encoder remembers. There are several tables, and an executor may have several workers.
+REMEMBERED = 800_000
 _BEFORE_WORD = re.compile(r"(?= \S)")
 
 
@@ -124,7 +126,7 @@ class _PieceCounts(dict):
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, remembering up to ``remember`` pieces."""
 
-    def __init__(self, path: str, remember: int = 800_000):
+    def __init__(self, path: str, remember: int = REMEMBERED):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -159,7 +161,7 @@ class TextEncoder:
         return (at_start[first] if first else 0) + sum(map(spaced.__getitem__, rest))
 
 
-def encoder(path: str, use: str = "ids", remember: int = 800_000) -> TextEncoder:
+def encoder(path: str, use: str = "ids", remember: int = REMEMBERED) -> TextEncoder:
     """The worker's encoder for this vocabulary, kept until a task needs another large helper.
 
     Encoders for different uses are apart, so that none remembers both ids and their numbers.
