@@ -20,6 +20,8 @@ from feedloom.session import read_table, scratch_dir
 
 #: Share of all tokens that the mix keeps. No document comes in twice.
 MIX_SHARE = 0.9
+#: Words that an encoder remembers: few, as workers of several stages stay alive side by side.
+REMEMBERED = 150_000
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -43,13 +45,13 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Choose documents so that languages and sources follow their target weights."""
-    lengths = with_domain(token_lengths(docs, vocabulary_path()))
+    lengths = with_domain(token_lengths(docs, vocabulary_path(), REMEMBERED))
     return mix_sources(with_domain(docs), lengths, WEIGHTS, budget_share=MIX_SHARE, max_epochs=1).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack the documents into sequences of 1024 tokens."""
-    return pack_documents(docs, vocabulary_path())
+    return pack_documents(docs, vocabulary_path(), remember=REMEMBERED)
 
 
 STAGES = [
