@@ -196,7 +196,7 @@ def slice_nodes(rows: pa.RecordBatch, before: bytes | None, after: bytes | None)
         "conv_id": smallest, "depth": depth, "parent_conv_id": pa.array(smallest[parent], mask=parent < 0), "n_convs": total("n"),
         "n_children": children, "n_leaves": total("leaves"), "saved_tokens": saved, "ends_sha256": pa.array(ended, pa.string()),
         "node": pa.array(names, pa.binary()), "parent": pa.array([names[i] if i >= 0 else None for i in parent.tolist()], pa.binary()),
-    }
+    }
     return pa.RecordBatch.from_pydict(columns)
 
 

@@ -33,7 +33,7 @@ def plain_spans(text: str) -> list[tuple[int, int, str]]:
 ODD = [
     None, "", " ", "\n\t", "secret: token: abcdefghijk", "token=token=abcdefgh", "API_KEY: 'abcdefgh' ApiKey=12345678 api__key=12345678", "ſecret=abcdefgh toKen=abcdefgh",
     "AKIAAKIA12345678 AKIA123", "é" + "0a" * 40 + "g" + "f" * 31, "password" * 500, "= " * 3000, "token" + " " * 3000 + "= x", "Ö " * 3000, "passwd='hunter2hunter2'",
-]
+]
 
 
 def test_patterns_and_digest(spark, tmp_path):
