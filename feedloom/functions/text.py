@@ -7,7 +7,7 @@ the expected shape becomes NULL, as with ``try_cast``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Java regex classes: \s is ASCII white space (space, \t, \n, \x0B, \f, \r).
@@ -54,6 +54,29 @@ def tokens(col: Column | str) -> Column:
     return F.filter(F.coalesce(pieces, F.array().cast("array<string>")), lambda t: t != "")
 
 
+TOKENS_FUNCTION = r"""
+CREATE OR REPLACE TEMPORARY FUNCTION tokens(text STRING) RETURNS ARRAY<STRING>
+RETURN filter(coalesce(split(lower(text), '[ \\t\\n\\r\\f\\x0B]+'), array()), t -> t <> '')
+"""
+WORDS_FUNCTION = r"""
+CREATE OR REPLACE TEMPORARY FUNCTION words(text STRING) RETURNS TABLE (word STRING)
+RETURN SELECT t.word FROM explode(split(lower(text), '[ \\t\\n\\r\\f\\x0B]+')) AS t(word) WHERE t.word <> ''
+"""
+
+
+def register_words(spark: SparkSession) -> None:
+    """Register two functions for SQL that cut text as :func:`tokens` does.
+
+    ``words(text)`` is a table function: ``FROM episodes, LATERAL words(summary)``
+    gives one row per word. Spark runs it once per different text and joins the
+    words back, which suits texts that repeat or are few. For large tables of
+    different texts, ``tokens(text)`` gives an array inside the scan's own
+    stage: ``SELECT explode(t) FROM (SELECT tokens(summary) AS t FROM episodes)``.
+    """
+    spark.sql(TOKENS_FUNCTION)
+    spark.sql(WORDS_FUNCTION)
+
+
 def delay_flag(dep_delay: Column | str, threshold: int = 15) -> Column:
     """1 when the departure delay parses as integer text and exceeds ``threshold``, else 0."""
     return F.when(int_text(dep_delay) > threshold, 1).otherwise(0)

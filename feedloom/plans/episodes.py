@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.functions.text import tokens
+from feedloom.functions.text import register_words, tokens
 from feedloom.operators.ranking import with_position
 from feedloom.session import read_table
 
@@ -75,6 +75,38 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.groupBy("show").agg(F.approx_count_distinct("word", rsd=0.01).cast("double").alias("distinct_words"))
 
 
+SIGNATURE_WORDS_QUERY = """
+WITH cut AS (SELECT show, tokens(summary) AS pieces FROM {episodes}),
+     pieces AS (SELECT show, explode(pieces) AS word FROM cut),
+     counts AS (SELECT show, word, count(*) AS a FROM pieces WHERE NOT array_contains(:dropped, word) GROUP BY show, word),
+     shows AS (SELECT show, sum(a) AS n FROM counts GROUP BY show),
+     words AS (SELECT word, sum(a) AS w FROM counts GROUP BY word),
+     scored AS (
+       SELECT show, word, a, round(a * ln((double(a) * (SELECT sum(n) FROM shows)) / (double(n) * w)), 6) + 0D AS score
+       FROM counts JOIN words USING (word) JOIN shows USING (show)),
+     ranked AS (SELECT *, row_number() OVER (PARTITION BY show ORDER BY score DESC, word) AS rank FROM scored)
+SELECT show, rank, word, a AS occurrences, score FROM ranked WHERE rank <= :k
+"""
+
+
+def signature_words(df: DataFrame, k: int = 10, stop_words=STOP_WORDS, punctuation=PUNCTUATION) -> DataFrame:
+    """The ``k`` words that most set each show's summaries apart from those of all shows.
+
+    A word scores its occurrences in the show times the logarithm of how much
+    more frequent it is there than overall. Words are counted per show first,
+    and all other sums come from these counts.
+    """
+    spark = df.sparkSession
+    register_words(spark)
+    dropped = F.array(*map(F.lit, [*stop_words, *punctuation]))
+    return spark.sql(SIGNATURE_WORDS_QUERY, args={"dropped": dropped, "k": k}, episodes=df)
+
+
+def show_signature_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words most typical of each show."""
+    return signature_words(episodes(spark, tables_dir))
+
+
 # Reference SQL (DuckDB dialect) stating what each report returns. Tokens are the
 # pieces between runs of ASCII white space, lower-cased, empty pieces dropped.
 
@@ -103,3 +135,17 @@ c AS (
   GROUP BY word)
 SELECT word, occurrences, CAST(row_number() OVER (ORDER BY occurrences DESC, word) AS INTEGER) AS position FROM c
 """
+
+SHOW_SIGNATURE_WORDS_SQL = r"""
+WITH t AS (SELECT "show", unnest(regexp_split_to_array(lower(summary), '[ \t\n\v\f\r]+')) AS word FROM episodes),
+k AS (
+  SELECT * FROM t
+  WHERE word NOT IN ('', 'a', 'an', 'to', 'and', 'the', 'of', 'in', 'for', 'by', 'at', '-', ',', ';', ':', '.', '?', '!')),
+c AS (SELECT "show", word, count(*) AS a FROM k GROUP BY "show", word),
+s AS (
+  SELECT "show", word, a,
+         round(a * ln((a::DOUBLE * sum(a) OVER ()) / (sum(a) OVER (PARTITION BY "show") * sum(a) OVER (PARTITION BY word))), 6) AS score
+  FROM c),
+r AS (SELECT *, row_number() OVER (PARTITION BY "show" ORDER BY score DESC, word) AS rank FROM s)
+SELECT "show", rank, word, a AS occurrences, score FROM r WHERE rank <= 10
+"""

@@ -235,6 +235,34 @@ def movie_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend(past, titles(spark, tables_dir))
 
 
+def most_alike(rated: DataFrame, k: int = 10) -> DataFrame:
+    """For each movie, the ``k`` others that most nearly the same users have rated.
+
+    Similarity is the users who rated both over those who rated at least one;
+    ties go to the smaller id. Every pair of movies that a user has rated is
+    counted once, combined before the shuffle, so the work follows the squares
+    of the users' ratings; Spark splits very active users while it joins.
+    """
+    seen = rated.select("user_id", "movie_id").distinct()
+    raters = seen.groupBy("movie_id").agg(F.count("*").alias("raters"))
+    both = seen.withColumnRenamed("movie_id", "a").join(seen.withColumnRenamed("movie_id", "b"), "user_id").where("a < b")
+    both = both.groupBy("a", "b").agg(F.count("*").alias("common_users"))
+    for side in ("a", "b"):
+        both = both.join(raters.select(F.col("movie_id").alias(side), F.col("raters").alias(f"{side}_raters")), side)
+    similarity = F.col("common_users") / (F.col("a_raters") + F.col("b_raters") - F.col("common_users"))
+    ways = F.array(*(F.struct(F.col(x).alias("movie_id"), F.col(y).alias("similar_id")) for x, y in ("ab", "ba")))
+    pairs = both.select(F.explode(ways).alias("p"), "common_users", similarity.alias("similarity")).select("p.*", "common_users", "similarity")
+    order = Window.partitionBy("movie_id").orderBy(F.desc("similarity"), "similar_id")
+    return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
+def similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten movies most like each rated one by who rated them, with titles."""
+    named = titles(spark, tables_dir).select(F.col("movie_id").alias("similar_id"), F.col("title").alias("similar_title"))
+    alike = most_alike(ratings(spark, tables_dir)).join(named, "similar_id", "left")
+    return alike.select("movie_id", "rank", "similar_id", "similar_title", "common_users", "similarity")
+
+
 # Reference SQL (DuckDB dialect) stating what each report returns. A usable rating is
 # decimal-number text surrounded by nothing but white space.
 
@@ -289,3 +317,18 @@ SELECT user_id, movie_id, rating, rated_at FROM (
   FROM ratings)
 WHERE rn = 1
 """
+
+SIMILAR_MOVIES_SQL = r"""
+WITH s AS (SELECT DISTINCT user_id, movie_id FROM ratings),
+n AS (SELECT movie_id, count(*) AS n FROM s GROUP BY movie_id),
+c AS (
+  SELECT a.movie_id, b.movie_id AS similar_id, count(*) AS common_users
+  FROM s AS a JOIN s AS b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL),
+r AS (
+  SELECT c.*, common_users / (x.n + y.n - common_users) AS similarity
+  FROM c JOIN n AS x ON c.movie_id = x.movie_id JOIN n AS y ON c.similar_id = y.movie_id)
+SELECT r.movie_id, row_number() OVER (PARTITION BY r.movie_id ORDER BY similarity DESC, similar_id) AS rank,
+       similar_id, title AS similar_title, common_users, similarity
+FROM r LEFT JOIN titles AS t ON r.similar_id = t.movie_id
+QUALIFY rank <= 10
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedloom.operators.conform import MissingColumns, conform
 from feedloom.plans.quotes import InvalidQuoteLine, store_quotes_as_orc
@@ -48,3 +49,15 @@ def test_strict_orc_load(spark, scratch):
     with pytest.raises(InvalidQuoteLine, match="XYZ_0.csv line 3"):
         store_quotes_as_orc(spark, bad, "prices_bad", f"{scratch}/bad")
     assert not spark.catalog.tableExists("prices_bad")
+
+
+def test_sql_word_functions_agree_with_tokens(spark):
+    from feedloom.functions.text import register_words, tokens
+
+    register_words(spark)
+    texts = spark.createDataFrame([(1, "The  cat\tsat"), (2, None), (3, ""), (4, " a b A "), (5, "The  cat\tsat")], "id int, text string")
+    expected = sorted(tuple(r) for r in texts.select("id", F.explode(tokens("text"))).collect())
+    as_table = spark.sql("SELECT id, word FROM {t}, LATERAL words(text)", t=texts)
+    as_array = spark.sql("SELECT id, explode(w) FROM (SELECT id, tokens(text) AS w FROM {t})", t=texts)
+    assert len(expected) == 8
+    assert sorted(map(tuple, as_table.collect())) == sorted(map(tuple, as_array.collect())) == expected

@@ -38,6 +38,9 @@ CASES = [
     (orders.order_totals, orders.ORDER_TOTALS_SQL),
     (orders.product_quantity_totals, orders.PRODUCT_QUANTITY_TOTALS_SQL),
     (quotes.quote_line_validation, quotes.QUOTE_LINE_VALIDATION_SQL),
+    (ratings.similar_movies, ratings.SIMILAR_MOVIES_SQL),
+    (episodes.show_signature_words, episodes.SHOW_SIGNATURE_WORDS_SQL),
+    (quotes.stock_worst_falls, quotes.STOCK_WORST_FALLS_SQL),
     (quotes.stock_monthly_summary, quotes.STOCK_MONTHLY_SUMMARY_SQL),
 ]
 
