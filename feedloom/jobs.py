@@ -6,6 +6,7 @@
 ``erase``        remove an account's records from all delivered files
 ``compact``      merge a feed's daily files of one month into few large ones
 ``json-to-csv``  whole-file JSON -> flat JSON Lines and CSV
+``named-export`` one whole-file JSON -> one JSON and one CSV file of chosen names
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import SparkSession
 
 from feedloom.plans.exports import export_json_to_csv
 from feedloom.sinks.delivery import daily_feed, flatten_and_deliver
+from feedloom.sinks.named_files import write_named_export
 from feedloom.sinks.published import compact_month, erase_accounts
 from feedloom.sinks.redelivery import deliver_changed_days
 
@@ -61,6 +63,12 @@ def arguments() -> argparse.ArgumentParser:
     csv.add_argument("input_path")
     csv.add_argument("json_path")
     csv.add_argument("csv_path")
+
+    named = jobs.add_parser("named-export", help="flatten one whole-file JSON export into two single files")
+    named.add_argument("input_path")
+    named.add_argument("folder", help="where the two files go")
+    named.add_argument("json_file", help="name of the JSON file")
+    named.add_argument("csv_file", help="name of the CSV file")
     return parser
 
 
@@ -74,6 +82,7 @@ def main(args: Sequence[str] | None = None) -> None:
         "erase": erase_accounts,
         "compact": compact_month,
         "json-to-csv": export_json_to_csv,
+        "named-export": write_named_export,
     }[options.pop("job")]
     job(SparkSession.builder.getOrCreate(), **options)
 
