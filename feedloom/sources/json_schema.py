@@ -29,7 +29,7 @@ CORRUPT = "_corrupt_record"
 _KEYWORDS = {"OBJECT": "STRUCT", "VOID": "STRING", "VARIANT": "STRING"}
 
 
-def _variant_type_to_ddl(text: str) -> str:
+def _variant_type_to_ddl(text: str, keywords: dict[str, str] = _KEYWORDS) -> str:
     """Rewrite a ``schema_of_variant`` type string as DDL, leaving quoted names alone."""
     out: list[str] = []
     i, n = 0, len(text)
@@ -51,7 +51,7 @@ def _variant_type_to_ddl(text: str) -> str:
             while j < n and (text[j].isalnum() or text[j] == "_"):
                 j += 1
             word = text[i:j]
-            out.append(_KEYWORDS.get(word.upper(), word))
+            out.append(keywords.get(word.upper(), word))
             i = j
         else:
             out.append(ch)
@@ -104,6 +104,12 @@ def _parse_object_type(text: str) -> T.StructType:
     return result if isinstance(result, T.StructType) else T.StructType([])
 
 
+@functools.lru_cache(maxsize=4096)
+def raw_type(text: str) -> T.DataType:
+    """A merged variant type string as it is: ``void`` where all values are null, ``variant`` where they don't fit together."""
+    return T.DataType.fromDDL(_variant_type_to_ddl(text, {"OBJECT": "STRUCT"}))
+
+
 def json_object_flag(body: Column) -> Column:
     """True when the text parses as one JSON object (arrays, scalars, broken text and text after the object are not)."""
     # The key reader stops after the first value. Inside a list or an object, anything that follows shows.
