@@ -52,6 +52,32 @@ def matches(text: str, pattern: str) -> Column:
     return F.regexp_extract_all(F.col(text), F.lit(pattern), F.lit(0))
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """What ``combine`` makes of all whole numbers before each one, from 0 on.
+
+    Arrays are copied when they grow, so the values are taken in blocks of the
+    square root of their number: first over the blocks, then within each.
+    """
+
+    def along(part: Column, first: Column) -> Column:
+        start = F.struct(first.alias("at"), F.array().cast("array<int>").alias("out"))
+
+        def add(state, value):
+            return F.struct(combine(state["at"], value).alias("at"), F.concat(state["out"], F.array(state["at"])).alias("out"))
+
+        return F.aggregate(part, start, add, lambda state: state["out"])
+
+    width = F.ceil(F.sqrt(F.size(values))).cast("int")
+    blocks = F.transform(F.sequence(F.lit(1), F.size(values), width), lambda i: F.slice(values, i, width))
+    whole = bound(blocks, lambda b: F.flatten(F.zip_with(b, along(F.transform(b, lambda x: F.aggregate(x, F.lit(0), combine)), F.lit(0)), along)))
+    return F.when(F.size(values) > 0, whole).otherwise(F.array().cast("array<int>"))
+
+
 def spans(text: str, found: str | Column, pattern: str, kind: str, consumed: int | None = None) -> Column:
     """Places of the matches in ``found``, in code points, as (start, end, kind, value).
 
@@ -59,18 +85,21 @@ def spans(text: str, found: str | Column, pattern: str, kind: str, consumed: int
     """
     # What lies between the matches gives their places. SQL strings take a backslash as an escape, so the pattern is a literal column.
     between = F.split(F.col(text), F.lit(pattern), F.lit(-1))
-    steps = F.zip_with(found, F.slice(between, 1, F.size(found)), lambda m, gap: F.struct(F.length(gap).alias("gap"), m.alias("value")))
     kinds = "array<struct<start:int,end:int,kind:string,value:string>>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(kinds).alias("out"))
 
-    def add(state, step):
-        first = state["at"] + step["gap"]
-        last = first + F.length(step["value"])
-        row = F.struct(first.alias("start"), last.alias("end"), F.lit(kind).alias("kind"), step["value"].alias("value"))
-        return F.struct((last if consumed is None else first + consumed).alias("at"), F.concat(state["out"], F.array(row)).alias("out"))
+    def place(values: Column) -> Column:
+        steps = F.zip_with(values, F.slice(between, 1, F.size(values)), lambda m, gap: F.struct(F.length(gap).alias("gap"), m.alias("value")))
+        return F.when(F.size(values) > 0, bound(steps, place_steps)).otherwise(F.array().cast(kinds))
 
-    placed = F.aggregate(steps, start, add, lambda state: state["out"])
-    return F.when(F.size(found) > 0, placed).otherwise(F.array().cast(kinds))
+    def place_steps(steps: Column) -> Column:
+        moved = F.transform(steps, lambda s: s["gap"] + (F.length(s["value"]) if consumed is None else F.lit(consumed)))
+        return F.zip_with(steps, bound(moved, lambda m: running(m, lambda x, y: x + y)), place_one)
+
+    def place_one(step: Column, at: Column) -> Column:
+        first = at + step["gap"]
+        return F.struct(first.alias("start"), (first + F.length(step["value"])).alias("end"), F.lit(kind).alias("kind"), step["value"].alias("value"))
+
+    return bound(F.col(found) if isinstance(found, str) else found, place)
 
 
 def passing(kind: str, found: Column) -> Column:
@@ -211,13 +240,17 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def replaced(text: str, found: Column, mark: Callable[[Column, Column], Column]) -> Column:
     """The text with ``mark(at, span)`` for each span, in order of their starts; ``at`` is where the spans before it end."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
-    def add(state, s):
-        gap = F.substring(F.col(text), state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["out"], gap, mark(state["at"], s)).alias("out"))
+    def piece(s: Column, at: Column) -> Column:
+        return F.concat(F.substring(F.col(text), at + 1, F.greatest(s["start"] - at, F.lit(0))), mark(at, s))
+
+    def whole(spans: Column) -> Column:
+        ends = F.transform(spans, lambda s: s["end"])
+        pieces = F.zip_with(spans, bound(ends, lambda e: running(e, lambda x, y: F.greatest(x, y))), piece)
+        rest = F.substring(F.col(text), F.coalesce(F.array_max(ends), F.lit(0)) + 1, F.length(text))
+        return F.concat(F.array_join(pieces, ""), rest)
 
-    return F.aggregate(found, start, add, lambda s: F.concat(s["out"], F.substring(F.col(text), s["at"] + 1, F.length(text))))
+    return bound(found, whole)
 
 
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
