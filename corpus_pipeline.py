@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm.mixing import WEIGHTS, mix_sources, token_lengths, with_domain
-from feedloom.llm.near_duplicates import near_duplicates
+from feedloom.llm.near_duplicates import near_duplicates, store
 from feedloom.llm.packing import pack_documents
 from feedloom.llm.personal_data import redact
 from feedloom.llm.quality import judge_quality
@@ -30,12 +30,20 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: the one with the smallest id, and one row of it."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id")
-    left = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near duplicates: the one with the smallest id.
+
+    Where ids repeat, rows with the same id and text count once. Rows then go
+    by a number of their own, as different texts under one id are different
+    documents, and one row of each group stays.
+    """
+    columns, name = docs.columns, "doc_id"
     # Ids seldom repeat, and counting them is cheaper than comparing all texts.
-    repeated = not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
-    return left.dropDuplicates(["doc_id", "text"]) if repeated else left
+    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        name = "__row"
+        docs = docs.dropDuplicates(["doc_id", "text"]).orderBy("doc_id")
+        docs = store(docs.withColumn(name, F.monotonically_increasing_id()), "numbered")
+    copies = near_duplicates(docs, doc_id=name).where("not kept").select(F.col("doc_id").alias(name))
+    return docs.join(copies, name, "left_anti").select(*columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -162,6 +162,13 @@ def test_rows_loaded_twice_are_kept_once(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [1, 3]
 
 
+def test_different_texts_under_one_id_are_kept_apart(spark):
+    shared, other = "one two three four five six seven eight", "nine ten eleven twelve thirteen fourteen"
+    docs = spark.createDataFrame([(1, shared), (5, shared), (5, other), (9, other)], "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in left) == [(1, shared), (5, other)]
+
+
 def test_quality_stage_keeps_good_short_documents(spark):
     folder = tables("sf0.1")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
