@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.text import decimal_text
+from feedloom.operators.alike import most_alike_sets
 from feedloom.operators.ranking import with_position
 from feedloom.session import checkpoint_root, read_table, scratch_dir
 from feedloom.sinks.keyed_batches import KeyedBatches
@@ -239,21 +240,10 @@ def most_alike(rated: DataFrame, k: int = 10) -> DataFrame:
     """For each movie, the ``k`` others that most nearly the same users have rated.
 
     Similarity is the users who rated both over those who rated at least one;
-    ties go to the smaller id. Every pair of movies that a user has rated is
-    counted once, combined before the shuffle, so the work follows the squares
-    of the users' ratings; Spark splits very active users while it joins.
+    ties go to the smaller id.
     """
-    seen = rated.select("user_id", "movie_id").distinct()
-    raters = seen.groupBy("movie_id").agg(F.count("*").alias("raters"))
-    both = seen.withColumnRenamed("movie_id", "a").join(seen.withColumnRenamed("movie_id", "b"), "user_id").where("a < b")
-    both = both.groupBy("a", "b").agg(F.count("*").alias("common_users"))
-    for side in ("a", "b"):
-        both = both.join(raters.select(F.col("movie_id").alias(side), F.col("raters").alias(f"{side}_raters")), side)
-    similarity = F.col("common_users") / (F.col("a_raters") + F.col("b_raters") - F.col("common_users"))
-    ways = F.array(*(F.struct(F.col(x).alias("movie_id"), F.col(y).alias("similar_id")) for x, y in ("ab", "ba")))
-    pairs = both.select(F.explode(ways).alias("p"), "common_users", similarity.alias("similarity")).select("p.*", "common_users", "similarity")
-    order = Window.partitionBy("movie_id").orderBy(F.desc("similarity"), "similar_id")
-    return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    found = most_alike_sets(rated.select(F.col("movie_id").alias("id"), F.col("user_id").alias("member")), k)
+    return found.select(F.col("id").alias("movie_id"), "similar_id", F.col("common").alias("common_users"), "similarity", "rank")
 
 
 def similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
