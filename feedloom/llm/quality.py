@@ -9,8 +9,8 @@ means an odd document. The limit between odd and usual is set on labelled rows.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
 from feedloom.llm.held import free_held
-from feedloom.session import read_table
+from feedloom.session import read_table, scratch_dir
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SYMBOLS = "#*$%&|<>"
@@ -27,8 +27,8 @@ _SYMBOL_TABLE = {ord(c): None for c in SYMBOLS}
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 #: Text statistics the forest looks at, all as shares, so that long and short documents compare.
 FEATURES = ("symbols", "dup_lines", "repeated", "capitals", "marks")
-#: Labelled documents that the forest is fitted on, at most.
-GROWN_FROM = 20_000
+#: Oddness is counted in so many steps when a limit is set.
+STEPS = 2**14
 
 
 def split_words(text: str) -> list[str]:
@@ -79,99 +79,150 @@ def text_statistics(text: str | None) -> tuple[tuple[int, ...], tuple[float, ...
 
 @dataclass
 class IsolationForest:
-    """Trees of random splits as arrays: node i of a tree has the children 2i + 1 and 2i + 2."""
+    """Trees of random splits as arrays: node i of a tree has the children 2i + 1 and 2i + 2.
+
+    The splits are drawn first, then the rows in each leaf are counted, wherever
+    they are. Paths are those of trees that hold ``2**depth`` rows, in the
+    proportions of all rows counted.
+    """
 
     split_on: np.ndarray
     split_at: np.ndarray
-    path: np.ndarray
     depth: int
-    usual: float
+    path: np.ndarray | None = None
+    path_without: np.ndarray | None = None
+    usual: float = 1.0
+    good: int = 0
 
     @classmethod
-    def grow(cls, rows: np.ndarray, low: np.ndarray, high: np.ndarray, trees: int = 100, sample: int = 256, seed: int = 0) -> IsolationForest:
+    def drawn(cls, low: np.ndarray, high: np.ndarray, trees: int = 100, depth: int = 8, seed: int = 0) -> IsolationForest:
         """Split the space between ``low`` and ``high``, also where no row lies: there, paths end at once."""
-        rng, depth = np.random.default_rng(seed), max(1, int(np.ceil(np.log2(max(2, min(sample, len(rows)))))))
-        nodes = 2 ** (depth + 1) - 1
-        on, at, path = np.zeros((trees, nodes), "i4"), np.full((trees, nodes), np.inf), np.zeros((trees, nodes))
-        for t in range(trees):
-            at_node = {0: (rows[rng.permutation(len(rows))[:sample]], low, high)}
-            for i in range(nodes):
-                (here, lowest, highest), level = at_node.pop(i, (None, low, high)), (i + 1).bit_length() - 1
-                if here is None:  # below a leaf: rows pass through to the left and keep the leaf's path
-                    path[t, i] = path[t, (i - 1) // 2]
-                    continue
-                path[t, i] = level + mean_path(len(here))
-                if level == depth or len(here) < 2 or not (wide := np.flatnonzero(highest > lowest)).size:
-                    continue
-                on[t, i] = f = rng.choice(wide)
-                at[t, i] = cut = rng.uniform(lowest[f], highest[f])
-                left, edge = here[:, f] < cut, np.arange(len(low)) == f
-                at_node[2 * i + 1] = here[left], lowest, np.where(edge, cut, highest)
-                at_node[2 * i + 2] = here[~left], np.where(edge, cut, lowest), highest
-        return cls(on, at, path, depth, mean_path(min(sample, len(rows))))
-
-    def oddness(self, rows: np.ndarray) -> np.ndarray:
-        """Between 0 and 1; rows that are alone after few splits come close to 1."""
-        total = np.zeros(len(rows))
-        for on, at, path in zip(self.split_on, self.split_at, self.path, strict=True):
-            node = np.zeros(len(rows), dtype="i8")
-            for _ in range(self.depth):
-                node = 2 * node + 1 + (rows[np.arange(len(rows)), on[node]] >= at[node])
-            total += path[node]
-        return 2.0 ** (-total / len(self.path) / max(self.usual, 1e-9))
-
-
-def mean_path(rows: int) -> float:
-    """Mean path of a failed search in a random tree over so many rows."""
-    return 0.0 if rows < 2 else 2 * (np.log(rows - 1) + np.euler_gamma) - 2 * (rows - 1) / rows if rows > 2 else 1.0
+        rng, on, at = np.random.default_rng(seed), [], []
+        low, high = (np.broadcast_to(x, (trees, 1, len(x))) for x in (low, high))
+        for _ in range(depth):
+            f = np.argmax(rng.random(low.shape) * (high > low), axis=2)
+            lowest, highest = (np.take_along_axis(x, f[..., None], 2)[..., 0] for x in (low, high))
+            on.append(f)
+            at.append(rng.uniform(lowest, highest))
+            split = np.arange(low.shape[2]) == f[..., None]
+            cut = at[-1][..., None]
+            low = np.stack([low, np.where(split, cut, low)], axis=2).reshape(trees, -1, low.shape[2])
+            high = np.stack([np.where(split, cut, high), high], axis=2).reshape(low.shape)
+        return cls(np.concatenate(on, axis=1), np.concatenate(at, axis=1), depth)
+
+    def leaves(self, rows: np.ndarray) -> np.ndarray:
+        """The leaf of each row in each tree."""
+        tree, row = np.arange(len(self.split_on))[:, None], np.arange(len(rows))
+        node = np.zeros((len(tree), len(rows)), dtype="i8")
+        for _ in range(self.depth):
+            node = 2 * node + 1 + (rows[row, self.split_on[tree, node]] >= self.split_at[tree, node])
+        return node - (2**self.depth - 1)
+
+    def filled(self, counts: np.ndarray) -> IsolationForest:
+        """The forest with the paths that follow from the rows in each leaf of each tree."""
+        n = int(counts[0].sum())
+        return replace(self, path=self._paths(counts, n, 0), path_without=self._paths(counts, n, 1), usual=float(mean_path(min(2**self.depth, n))), good=n)
+
+    def _paths(self, counts: np.ndarray, n: int, less: int) -> np.ndarray:
+        """Mean path to each leaf, with ``less`` rows fewer on the way there."""
+        path, held = np.full(counts.shape, np.nan), min(2**self.depth, n - less) / max(1, n - less)
+        for level in range(self.depth + 1):
+            below = 2 ** (self.depth - level)
+            rows = np.maximum(counts.reshape(len(counts), -1, below).sum(axis=2) - less, 0) * held
+            ended = np.where((rows < 2) | (level == self.depth), level + mean_path(rows), np.nan)
+            path = np.where(np.isnan(path), np.repeat(ended, below, axis=1), path)
+        return path
+
+    def oddness(self, rows: np.ndarray, counted: bool = False) -> np.ndarray:
+        """Between 0 and 1; rows that are alone after few splits come close to 1. Rows ``counted`` in the trees don't count for themselves."""
+        path = self.path_without if counted else self.path
+        return 2.0 ** (-path[np.arange(len(path))[:, None], self.leaves(rows)].mean(axis=0) / max(self.usual, 1e-9))
+
+
+def mean_path(rows: np.ndarray | float) -> np.ndarray:
+    """Mean path of a failed search in a random tree over so many rows; also between whole numbers."""
+    n = np.maximum(rows, 1.0)
+    harmonic = np.log(n - 0.5) + np.euler_gamma + 1 / (24 * (n - 0.5) ** 2)
+    return np.where(n > 1, np.maximum(2 * harmonic - 2 * (n - 1) / n, 0), 0.0)
 
 
 def oddness_limit(good: np.ndarray, bad: np.ndarray, lost: float = 0.002) -> float:
-    """The limit that rejects most of ``bad`` while no more than the share ``lost`` of ``good`` goes.
+    """The limit that rejects most bad rows while no more than the share ``lost`` of good ones goes.
 
+    ``good`` and ``bad`` count the rows in each of the equal steps of oddness.
     Without bad rows there is nothing to set it by, and nothing is rejected.
     """
-    if not len(bad) or not len(good):
+    if not bad.sum() or not good.sum():
         return 1.0
-    limits = np.unique(np.concatenate([good, bad]))
-    good_gone = 1 - np.searchsorted(np.sort(good), limits, "right") / len(good)
-    bad_gone = 1 - np.searchsorted(np.sort(bad), limits, "right") / len(bad)
+    steps = np.flatnonzero(good + bad)
+    good_gone, bad_gone = (1 - np.cumsum(x)[steps] / x.sum() for x in (good, bad))
     allowed = good_gone <= lost
     best = np.flatnonzero(allowed & (bad_gone == bad_gone[allowed].max()))[-1]
-    following = limits[best + 1] if best + 1 < len(limits) else limits[best]
-    return float((limits[best] + following) / 2)  # the middle of the gap between kept and rejected rows
+    following = steps[best + 1] if best + 1 < len(steps) else steps[best] + 1
+    return float((steps[best] + 1 + following) / 2 / len(good))  # the middle of the gap between kept and rejected rows
 
 
 Model = tuple[IsolationForest, float]
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, grown_from: int = GROWN_FROM) -> tuple[Model | None, Model | None]:
-    """Grow forests from documents labelled good and set their limits by all labels.
+def fit_quality(docs: DataFrame, labels: DataFrame) -> tuple[Model | None, Model | None]:
+    """Grow forests from all documents labelled good and set their limits by all labels.
 
     The first model is for documents of 50 words or more and learns from these
     alone. The second is for shorter ones: its forest grows from all lengths, as
-    short documents are few, and its limit is set on short ones. Up to
-    ``grown_from`` labelled documents are used, chosen by a hash of their id.
-    None instead of a model without labels of good documents.
+    short documents are few, and its limit is set on short ones. Documents are
+    counted where they are; only counts by leaf and by step of oddness are
+    collected. None instead of a model without labels of good documents.
     """
     known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("__quality"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(grown_from)
-    rows = with_statistics(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), features=True)
-    found = rows.where("n_words > 0").select("__quality", "n_words", *FEATURES).collect()
-    table = np.array([tuple(r) for r in found], dtype=float).reshape(-1, len(FEATURES) + 2)
-    short, table = table[:, 1] < 50, np.delete(table, 1, axis=1)
-    return _fit(table[~short], np.ones((~short).sum(), dtype=bool)), _fit(table, short)
-
-
-def _fit(table: np.ndarray, judged: np.ndarray) -> Model | None:
-    """A forest from the good rows of (quality, features), with its limit set on the ``judged`` ones."""
-    is_good = table[:, 0] == 1
-    good, bad = table[is_good, 1:], table[~is_good & judged, 1:]
-    if not len(good):
-        return None
-    half = np.arange(len(good)) % 2 == 0  # the limit is set on good documents that grew no tree
-    forest = IsolationForest.grow(good[half], table[:, 1:].min(axis=0), table[:, 1:].max(axis=0))
-    return forest, oddness_limit(forest.oddness(good[~half & judged[is_good]]), forest.oddness(bad))
+    rows = with_statistics(docs.select("doc_id", "text").join(known, "doc_id"), features=True).where("n_words > 0")
+    stored = scratch_dir(docs.sparkSession, "quality")
+    rows.select((F.col("__quality") == 1).alias("good"), (F.col("n_words") < 50).alias("short"), *FEATURES).write.parquet(stored)
+    rows = docs.sparkSession.read.schema(f"good boolean, short boolean, {', '.join(f'{f} double' for f in FEATURES)}").parquet(stored)
+
+    forests: list[IsolationForest | None] = []
+    for grown in (rows.where("not short"), rows):
+        edges = grown.agg(F.count_if("good"), *(edge(f) for edge in (F.min, F.max) for f in FEATURES)).first()
+        forests.append(IsolationForest.drawn(*np.array(edges[1:], dtype=float).reshape(2, -1)) if edges[0] else None)
+
+    def in_leaves(model: int, good: np.ndarray, short: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        forest = forests[model]
+        leaves = forest.leaves(shares[good & ~short if model == 0 else good])
+        return (leaves + 2**forest.depth * np.arange(len(leaves))[:, None]).ravel()
+
+    def in_steps(model: int, good: np.ndarray, short: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        judged = short == (model == 1)
+        forest, good, shares = forests[model], good[judged], shares[judged]
+        odd = np.where(good, forest.oddness(shares, counted=True), forest.oddness(shares))
+        return np.minimum(odd * STEPS, STEPS - 1).astype("i8") + STEPS * good
+
+    leaves = _counted(rows, in_leaves, [f and f.split_on.shape[0] * 2**f.depth for f in forests])
+    forests = [f and f.filled(n.reshape(len(f.split_on), -1)) for f, n in zip(forests, leaves, strict=True)]
+    steps = _counted(rows, in_steps, [f and 2 * STEPS for f in forests])
+    first, second = (f and (f, oddness_limit(n[STEPS:], n[:STEPS])) for f, n in zip(forests, steps, strict=True))
+    return first, second
+
+
+def _counted(rows: DataFrame, places: Callable[..., np.ndarray], sizes: list[int | None]) -> list[np.ndarray | None]:
+    """How often ``places`` gives each place below its size, for each model that has one, over all rows."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [np.zeros(size or 0, dtype="i8") for size in sizes]
+        for b in batches:
+            good, short, *shares = (b[name].to_numpy(zero_copy_only=False) for name in ("good", "short", *FEATURES))
+            for model, size in enumerate(sizes):
+                if size:
+                    found[model] += np.bincount(places(model, good, short, np.stack(shares, axis=1)), minlength=size)
+        for model, n in enumerate(found):
+            place = np.flatnonzero(n)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(place), model)), pa.array(place), pa.array(n[place])], names=["model", "place", "n"])
+
+    sums = rows.mapInArrow(count, "model long, place long, n long").groupBy("model", "place").agg(F.sum("n").alias("n")).toPandas()
+    out: list[np.ndarray | None] = []
+    for model, size in enumerate(sizes):
+        own = sums[sums.model == model]
+        out.append(np.bincount(own.place, own.n, minlength=size).astype("i8") if size else None)
+    return out
 
 
 def with_statistics(

@@ -9,6 +9,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from feedloom.llm import licenses, personal_data, quality, toxicity
 
@@ -134,6 +135,18 @@ def test_quality_keeps_good_documents(spark):
     assert good.kept.mean() > 0.99 and bad.kept.mean() < 0.6
 
 
+def test_quality_learns_from_every_labelled_document(spark):
+    # Made-up texts: usual ones, and bad ones full of exclamation marks.
+    n = 21_000
+    words = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(50)), lambda i: F.concat(F.lit("word"), i + F.col("doc_id") * 0)), " ")
+    docs = spark.range(n).withColumnRenamed("id", "doc_id").withColumn("text", F.when(F.col("doc_id") % 100 == 0, F.concat(words, F.lit(" !" * 9))).otherwise(words))
+    forests = quality.fit_quality(docs, docs.select("doc_id", (F.col("doc_id") % 100 != 0).cast("int").alias("quality")))
+    usual, marked = ([quality.text_statistics(t)[1]] for t in (docs.where("doc_id = 1").first().text, docs.where("doc_id = 0").first().text))
+    forest, limit = forests[0]
+    assert forest.good == n - n // 100
+    assert forest.oddness(np.array(usual))[0] <= limit < forest.oddness(np.array(marked))[0]
+
+
 def test_passages_with_words_that_came_before(spark):
     # Made-up scores and text: the same two words make a passage at the beginning and at the end.
     model = toxicity.ToxicityModel({"bad": 3.0, "worse": 2.0}, {}, 1.0, 0.0, 1.0, -5.0)
