@@ -165,6 +165,17 @@ def oddness_limit(good: np.ndarray, bad: np.ndarray, lost: float = 0.002) -> flo
 Model = tuple[IsolationForest, float]
 
 
+def labelled_statistics(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """FEATURES of each labelled document with words, and whether it is good and short.
+
+    Statistics are taken before the join, so that it moves a few numbers per document and no texts.
+    """
+    known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("__quality"))
+    measured = with_statistics(docs.select("doc_id", "text"), features=True, keep_text=False).where("n_words > 0")
+    rows = measured.select("doc_id", (F.col("n_words") < 50).alias("short"), *FEATURES).join(known, "doc_id")
+    return rows.select((F.col("__quality") == 1).alias("good"), "short", *FEATURES)
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame) -> tuple[Model | None, Model | None]:
     """Grow forests from all documents labelled good and set their limits by all labels.
 
@@ -174,10 +185,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> tuple[Model | None, Model
     counted where they are; only counts by leaf and by step of oddness are
     collected. None instead of a model without labels of good documents.
     """
-    known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("__quality"))
-    rows = with_statistics(docs.select("doc_id", "text").join(known, "doc_id"), features=True).where("n_words > 0")
     stored = scratch_dir(docs.sparkSession, "quality")
-    rows.select((F.col("__quality") == 1).alias("good"), (F.col("n_words") < 50).alias("short"), *FEATURES).write.parquet(stored)
+    labelled_statistics(docs, labels).write.parquet(stored)
     rows = docs.sparkSession.read.schema(f"good boolean, short boolean, {', '.join(f'{f} double' for f in FEATURES)}").parquet(stored)
 
     forests: list[IsolationForest | None] = []
@@ -226,7 +235,13 @@ def _counted(rows: DataFrame, places: Callable[..., np.ndarray], sizes: list[int
 
 
 def with_statistics(
-    docs: DataFrame, model: Model | None = None, features: bool = False, text: str = "text", keep_short: bool = False, short_model: Model | None = None
+    docs: DataFrame,
+    model: Model | None = None,
+    features: bool = False,
+    text: str = "text",
+    keep_short: bool = False,
+    short_model: Model | None = None,
+    keep_text: bool = True,
 ) -> DataFrame:
     """Add COUNTS, base_failed and kept to each document, and FEATURES on demand; columns of these names are replaced.
 
@@ -234,10 +249,12 @@ def with_statistics(
     repeated windows. ``kept`` is false for these and for documents that are
     odder than the model's limit. Null and empty texts have no words and fail.
     With ``keep_short``, documents under 50 words are kept unless they have no
-    words or are odder than the limit of ``short_model``.
+    words or are odder than the limit of ``short_model``. Without ``keep_text``,
+    the text itself is left out.
     """
     names = [*COUNTS, "base_failed", "kept", *(FEATURES if features else ())]
-    old = [f for f in docs.schema.fields if f.name not in names]
+    read = [f for f in docs.schema.fields if f.name not in names]
+    old = [f for f in read if keep_text or f.name != text]
     kinds = [LongType()] * len(COUNTS) + [BooleanType()] * 2 + [DoubleType()] * (len(FEATURES) if features else 0)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -255,7 +272,7 @@ def with_statistics(
             yield pa.RecordBatch.from_arrays([*(b[f.name] for f in old), *(pa.array(x) for x in new)], names=[f.name for f in old] + names)
 
     schema = StructType([*old, *(StructField(n, k) for n, k in zip(names, kinds, strict=True))])
-    return docs.select(*(f"`{f.name}`" for f in old)).mapInArrow(judge, schema)
+    return docs.select(*(f"`{f.name}`" for f in read)).mapInArrow(judge, schema)
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, keep_short: bool = False) -> DataFrame:

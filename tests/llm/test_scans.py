@@ -147,6 +147,16 @@ def test_quality_learns_from_every_labelled_document(spark):
     assert forest.oddness(np.array(usual))[0] <= limit < forest.oddness(np.array(marked))[0]
 
 
+def test_quality_joins_labels_without_texts(spark):
+    # Made-up texts.
+    docs = spark.range(100).selectExpr("id AS doc_id", "concat('some words ', id) AS text")
+    rows = quality.labelled_statistics(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 AS int) AS quality"))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "text" in plan.split("Join")[1] and "text" not in plan.split("MapInArrow")[0]
+    assert 0 < plan.find("Join") < plan.find("MapInArrow")
+    assert rows.count() == 100 and rows.where("good").count() == 50
+
+
 def test_passages_with_words_that_came_before(spark):
     # Made-up scores and text: the same two words make a passage at the beginning and at the end.
     model = toxicity.ToxicityModel({"bad": 3.0, "worse": 2.0}, {}, 1.0, 0.0, 1.0, -5.0)
