@@ -149,16 +149,21 @@ def _holds_account(row: Column, accounts: Sequence[str]) -> Column:
     return named & F.coalesce(F.get_json_object(row, "$.account").isin(*accounts) | mentioned, F.lit(False))
 
 
+def _rows_left(spark: SparkSession, paths: Mapping[str, str], gone: Callable[[Column], Column]) -> DataFrame:
+    """The rows of the files that stay, brought together by ``__file``, the place of their file in ``paths``."""
+    names = spark.createDataFrame([(path, i) for i, path in enumerate(paths.values())], "path string, __file int")
+    rows = spark.read.text(list(paths)).select("value", F.col("_metadata.file_path").alias("path")).where(~gone(F.col("value")))
+    # The list of files is small. Moving the rows for this join would put those of the largest files into one task.
+    return rows.join(F.broadcast(names), "path").drop("path").repartition("__file")
+
+
 def _replace_files(spark: SparkSession, paths: Mapping[str, str], gone: Callable[[Column], Column], staging: str) -> None:
     """Write files again without the rows that ``gone`` marks, and put them in their old places.
 
     ``paths`` maps each file to its path as Spark writes it.
     """
     number = {p: i for i, p in enumerate(paths)}
-    names = spark.createDataFrame([(paths[p], i) for p, i in number.items()], "path string, __file int")
-    rows = spark.read.text(list(paths)).select("value", F.col("_metadata.file_path").alias("path")).where(~gone(F.col("value")))
-    rows = rows.join(names, "path").drop("path").repartition("__file")
-    rows.write.partitionBy("__file").option("compression", "snappy").text(fsx.join(staging, "left"))
+    _rows_left(spark, paths, gone).write.partitionBy("__file").option("compression", "snappy").text(fsx.join(staging, "left"))
     written = {folder.rsplit("=", 1)[-1]: entries[0].path for folder, entries in fsx.list_tree(fsx.join(staging, "left"), "part-*").items()}
     empty = _empty_part(spark, staging)
     fsx.run_file_ops(spark, [("copy", written.get(str(i), empty.path), p, None) for p, i in number.items()])
